@@ -12,6 +12,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 WAREHOUSE_CONF = "spark.ledgerlens.warehouse.dir"
 
@@ -51,3 +52,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(posixpath.join(data_dir.rstrip("/"), f"{name}.parquet"))
+
+
+def extended_schema(df: DataFrame, name: str, type_: str = "double") -> T.StructType:
+    """A copy of ``df``'s schema with one more nullable column (the original is left alone)."""
+    extra = T.StructField(name, T._parse_datatype_string(type_), True)
+    return T.StructType(list(df.schema.fields) + [extra])
