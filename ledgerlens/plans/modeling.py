@@ -100,10 +100,8 @@ def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cv_all(train: DataFrame, folds: int = 5) -> dict[str, tuple[float, float]]:
-    with ThreadPoolExecutor(max_workers=len(clf.MODEL_NAMES)) as pool:
-        futures = {n: pool.submit(clf.cross_validate, n, train, "segment", folds)
-                   for n in clf.MODEL_NAMES}
-        return {n: f.result() for n, f in futures.items()}
+    """Cross-validate each model in turn (folds of one model run side by side)."""
+    return {n: clf.cross_validate(n, train, "segment", folds) for n in clf.MODEL_NAMES}
 
 
 def cross_validate(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
