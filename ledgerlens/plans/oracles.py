@@ -1,5 +1,6 @@
 """Registry of the independent SQL statements, by the name of the job they restate."""
 
+from ledgerlens.plans import payments_sql as k
 from ledgerlens.plans import quality_sql as q
 from ledgerlens.plans import staging_sql as s
 
@@ -24,4 +25,15 @@ ORACLES: dict[str, str] = {
     "dq_worst_orders": q.DQ_WORST_ORDERS_SQL,
     "dq_worst_payments": q.DQ_WORST_PAYMENTS_SQL,
     "dq_table_scores": q.DQ_TABLE_SCORES_SQL,
+    "cleanse_customers": k.CLEANSE_CUSTOMERS_SQL,
+    "cleanse_orders": k.CLEANSE_ORDERS_SQL,
+    "cleanse_payments": k.CLEANSE_PAYMENTS_SQL,
+    "payment_details": k.PAYMENT_DETAILS_SQL,
+    "customer_behavior_summary": k.CUSTOMER_BEHAVIOR_SUMMARY_SQL,
+    "behavior_segment_summary": k.BEHAVIOR_SEGMENT_SUMMARY_SQL,
+    "delay_distribution": k.DELAY_DISTRIBUTION_SQL,
+    "payment_executive_summary": k.PAYMENT_EXECUTIVE_SUMMARY_SQL,
+    "top_customers": k.TOP_CUSTOMERS_SQL,
+    "risky_customers": k.RISKY_CUSTOMERS_SQL,
+    "revenue_quartile_summary": k.REVENUE_QUARTILE_SUMMARY_SQL,
 }
