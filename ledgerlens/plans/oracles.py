@@ -1,6 +1,7 @@
 """Registry of the independent SQL statements, by the name of the job they restate."""
 
 from ledgerlens.plans import payments_sql as k
+from ledgerlens.plans import preparation_sql as e
 from ledgerlens.plans import quality_sql as q
 from ledgerlens.plans import staging_sql as s
 
@@ -36,4 +37,10 @@ ORACLES: dict[str, str] = {
     "top_customers": k.TOP_CUSTOMERS_SQL,
     "risky_customers": k.RISKY_CUSTOMERS_SQL,
     "revenue_quartile_summary": k.REVENUE_QUARTILE_SUMMARY_SQL,
+    "read_clean_export": e.READ_CLEAN_EXPORT_SQL,
+    "merged_payments_build": e.MERGED_PAYMENTS_BUILD_SQL,
+    "merge_funnel": e.MERGE_FUNNEL_SQL,
+    "customer_coverage": e.CUSTOMER_COVERAGE_SQL,
+    "customer_features": e.CUSTOMER_FEATURES_SQL,
+    "expand_partial_features": e.EXPAND_PARTIAL_FEATURES_SQL,
 }
