@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.ranking import top_n
+from ledgerlens.operators.ranking import group_quantiles, top_n
 
 DETECTOR_LABELS = ["anomaly_iso_forest", "anomaly_svm", "anomaly_elliptic"]
 MIN_VOTES = 2
@@ -95,7 +95,8 @@ def cohort_box_stats(scored: DataFrame, features: list[str] | None = None,
                      approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """Quartiles, 1.5 x IQR whiskers and outlier counts per (cohort, feature).
 
-    Exact quartiles interpolate between order statistics at (n - 1) p; with
+    Exact quartiles interpolate between order statistics at (n - 1) p, found
+    by a distributed rank (no cohort is buffered in one task); with
     ``approximate`` they come from mergeable ``percentile_approx`` sketches
     (rank error about 1 / ``accuracy``).  Whiskers and outliers are then exact
     with a second pass that joins the few quartile rows back.
@@ -104,11 +105,11 @@ def cohort_box_stats(scored: DataFrame, features: list[str] | None = None,
     keys = ["is_anomaly", "feature"]
     if approximate:
         q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
+        quart = long.groupBy(*keys).agg(q.alias("_q")).select(
+            *keys, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
+            F.col("_q")[2].alias("q3"))
     else:
-        q = F.percentile("value", [0.25, 0.5, 0.75])
-    quart = long.groupBy(*keys).agg(q.alias("_q")).select(
-        *keys, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"))
+        quart = group_quantiles(long, keys, "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.ranking import group_quantiles
+
 FEATURES = [
     "order_id_nunique", "payment_id_count", "amount_sum", "amount_mean", "amount_median",
     "amount_std", "amount_order_sum", "amount_order_mean", "amount_order_median",
@@ -110,11 +112,32 @@ def _d(c: str) -> Column:
     return F.col(c).cast("double")
 
 
+MEDIAN_COLUMNS = {"amount": "amount_median", "amount_order": "amount_order_median",
+                  "delay": "payment_delay_days_median"}
+
+
+def customer_medians(rows: DataFrame) -> DataFrame:
+    """Exact per-customer medians of amount, order amount and delay.
+
+    The three measures are stacked into (customer, measure, value) rows and
+    ranked once (see ``group_quantiles``), so a customer with a large share of
+    all payments is spread over many tasks instead of one aggregation buffer.
+    """
+    stacked = rows.select("customer_id", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
+        for m in MEDIAN_COLUMNS])).alias("s")).select("customer_id", "s.measure", "s.value")
+    med = group_quantiles(stacked, ["customer_id", "measure"], "value", [0.5], ["median"])
+    return med.groupBy("customer_id").pivot("measure", list(MEDIAN_COLUMNS)).agg(
+        F.first("median")).select(
+        "customer_id", *[F.col(m).alias(out) for m, out in MEDIAN_COLUMNS.items()])
+
+
 def customer_aggregates(merged: DataFrame) -> DataFrame:
     """Per customer: counts, amount and delay statistics, payment dates, registration.
 
     Sums and means of money are taken in exact decimal arithmetic (so they do
-    not depend on how rows are partitioned) and reported as doubles.
+    not depend on how rows are partitioned) and reported as doubles.  Medians
+    come from ``customer_medians`` and are joined on the customer key.
     """
     rows = merged.where(F.col("customer_id").isNotNull()).withColumn(
         "delay", F.datediff("payment_date", "order_date"))
@@ -123,13 +146,10 @@ def customer_aggregates(merged: DataFrame) -> DataFrame:
         F.count("payment_id").cast("double").alias("payment_id_count"),
         F.sum("amount").cast("double").alias("amount_sum"),
         F.avg("amount").cast("double").alias("amount_mean"),
-        F.median(_d("amount")).alias("amount_median"),
         F.stddev_samp(_d("amount")).alias("amount_std"),
         F.sum("amount_order").cast("double").alias("amount_order_sum"),
         F.avg("amount_order").cast("double").alias("amount_order_mean"),
-        F.median(_d("amount_order")).alias("amount_order_median"),
         F.avg("delay").alias("payment_delay_days_mean"),
-        F.median(_d("delay")).alias("payment_delay_days_median"),
         F.min("delay").cast("double").alias("payment_delay_days_min"),
         F.max("delay").cast("double").alias("payment_delay_days_max"),
         F.stddev_samp(_d("delay")).alias("payment_delay_days_std"),
@@ -137,7 +157,7 @@ def customer_aggregates(merged: DataFrame) -> DataFrame:
         F.max("payment_date").alias("payment_date_max"),
         F.min("reg_date").alias("reg_date_first"),
         F.mode("method", deterministic=True).alias("preferred_method"),
-    )
+    ).join(customer_medians(rows), "customer_id", "left")
 
 
 def customer_features(merged: DataFrame) -> DataFrame:

@@ -71,3 +71,38 @@ def top_n(df: DataFrame, order: list[Column], n: int, name: str = "rank") -> Dat
     """
     head = df.orderBy(*order).limit(n)
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def group_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
+                    names: list[str]) -> DataFrame:
+    """Exact quantiles of ``value`` per group, interpolating linearly at (n - 1) p.
+
+    Aggregates such as ``percentile`` keep every distinct value of a group in
+    one buffer, which fails when one group (a house account, a hot key) holds
+    a large share of the rows.  Here the rows are ranked globally in (group,
+    value) order, so a large group is spread over many range partitions; the
+    rank inside a group is the global rank minus the group's smallest rank.
+    Only the two order statistics around each position are then kept.  NULL
+    values are ignored; a group with no values yields no row.
+    """
+    rows = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    rows = rows.withColumn("_tie", F.monotonically_increasing_id())
+    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("_v"), F.col("_tie")]
+    ranked = global_rank(rows, order, name="_r")
+    bounds = ranked.groupBy(*keys).agg(F.min("_r").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    joined = ranked.join(bounds, keys)
+    within = F.col("_r") - F.col("_first")  # 0-based position inside the group
+    wanted = None
+    aggs = []
+    for p, name in zip(probs, names):
+        h = (F.col("_n") - 1) * F.lit(float(p))
+        lo, hi = F.floor(h), F.ceil(h)
+        cond = (within == lo) | (within == hi)
+        wanted = cond if wanted is None else (wanted | cond)
+        aggs += [F.max(F.when(within == lo, F.col("_v"))).alias(f"_{name}_lo"),
+                 F.max(F.when(within == hi, F.col("_v"))).alias(f"_{name}_hi"),
+                 F.max(h - lo).alias(f"_{name}_frac")]
+    picked = joined.where(wanted).groupBy(*keys).agg(*aggs)
+    return picked.select(*keys, *[
+        (F.col(f"_{n}_lo") + F.col(f"_{n}_frac") * (F.col(f"_{n}_hi") - F.col(f"_{n}_lo"))).alias(n)
+        for n in names])

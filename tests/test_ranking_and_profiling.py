@@ -73,3 +73,25 @@ def test_probes_and_missing(spark):
     assert profiling.probe_rows(df, Probe("c", "in", ["0", "NULL"])).count() == 2
     r = profiling.profile_missing(df).first()
     assert (r.total_rows, r.non_null, r.null_count, r.placeholder_count) == (5, 4, 1, 2)
+
+
+def test_group_quantiles_match_percentile(spark):
+    from ledgerlens.functions import stats
+    from ledgerlens.operators.ranking import group_quantiles
+    # one hot group holding most rows, repeated values, NULLs
+    rows = [(0 if i % 10 else 1 + i % 3, float(i % 17) if i % 11 else None) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g long, v double").repartition(7)
+    got = {r.g: (r.a, r.b, r.c) for r in group_quantiles(df, ["g"], "v", [0.25, 0.5, 0.9],
+                                                         ["a", "b", "c"]).collect()}
+    want = {r.g: tuple(r.p) for r in df.groupBy("g").agg(
+        F.percentile("v", [0.25, 0.5, 0.9]).alias("p")).collect()}
+    assert got.keys() == want.keys()
+    for g in got:
+        assert all(abs(x - y) < 1e-9 for x, y in zip(got[g], want[g]))
+    old = stats.EXACT_PERCENTILE_LIMIT
+    try:
+        stats.EXACT_PERCENTILE_LIMIT = 10
+        big = stats.percentile_of(df, "v", 0.37)
+    finally:
+        stats.EXACT_PERCENTILE_LIMIT = old
+    assert abs(big - stats.percentile_of(df, "v", 0.37)) < 1e-9
