@@ -58,3 +58,17 @@ def extended_schema(df: DataFrame, name: str, type_: str = "double") -> T.Struct
     """A copy of ``df``'s schema with one more nullable column (the original is left alone)."""
     extra = T.StructField(name, T._parse_datatype_string(type_), True)
     return T.StructType(list(df.schema.fields) + [extra])
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a coarse input over the cluster's cores before CPU-heavy work.
+
+    A large table arrives in many file splits and is left alone.  A small one
+    stored as a single file is read by one task; when that would leave most
+    cores idle, the rows are dealt round-robin to one partition per core
+    (a cheap shuffle, since the input is small).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

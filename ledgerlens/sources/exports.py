@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import export_date
 from ledgerlens.functions.text import MONEY_TYPE, blank_to_null
-from ledgerlens.runtime import read_table
+from ledgerlens.runtime import read_table, spread
 
 EXPORT_TABLES = ("export_customers", "export_orders", "export_payments")
 
@@ -81,4 +81,4 @@ def read_clean_export(spark: SparkSession, data_dir: str, table: str) -> DataFra
     """Read ``export_customers``, ``export_orders`` or ``export_payments``."""
     if table not in EXPORT_TABLES:
         raise ValueError(f"unknown export table {table!r}")
-    return conform_export(read_table(spark, data_dir, table))
+    return conform_export(spread(read_table(spark, data_dir, table)))

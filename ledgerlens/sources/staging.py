@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerlens.functions.text import blank_to_null
-from ledgerlens.runtime import read_table
+from ledgerlens.runtime import read_table, spread
 
 STAGING_COLUMNS: dict[str, list[str]] = {
     "st_customers": ["customer_id", "full_name", "email", "phone", "reg_date"],
@@ -53,7 +53,7 @@ def read_staging(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     for field in raw.schema.fields:
         if not isinstance(field.dataType, T.StringType):
             raise ValueError(f"{table}.{field.name} is {field.dataType.simpleString()}, not text")
-    return conform_staging(raw.select(*schema.fieldNames()), table)
+    return conform_staging(spread(raw.select(*schema.fieldNames())), table)
 
 
 def read_all_staging(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
