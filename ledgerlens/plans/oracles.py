@@ -37,6 +37,8 @@ ORACLES: dict[str, str] = {
     "top_customers": k.TOP_CUSTOMERS_SQL,
     "risky_customers": k.RISKY_CUSTOMERS_SQL,
     "revenue_quartile_summary": k.REVENUE_QUARTILE_SUMMARY_SQL,
+    "monthly_payment_trend": k.MONTHLY_PAYMENT_TREND_SQL,
+    "currency_totals": k.CURRENCY_TOTALS_SQL,
     "read_clean_export": e.READ_CLEAN_EXPORT_SQL,
     "merged_payments_build": e.MERGED_PAYMENTS_BUILD_SQL,
     "merge_funnel": e.MERGE_FUNNEL_SQL,

@@ -82,3 +82,11 @@ def payment_report_export(spark: SparkSession, data_dir: str, root: str | None =
         path = posixpath.join(table_path(spark, "payment_reports", root), name)
         rows.append((name, export_csv(report(details), path)))
     return spark.createDataFrame(rows, "report string, rows_written bigint")
+
+
+def monthly_payment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.monthly_payment_trend(details_from_staging(spark, data_dir))
+
+
+def currency_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.currency_totals(cleansed(spark, data_dir)["dw_orders"])

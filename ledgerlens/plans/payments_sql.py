@@ -291,3 +291,22 @@ SELECT CAST(quartile AS INTEGER) AS quartile,
   CAST(sum(payments) AS BIGINT) AS total_payments
 FROM q GROUP BY quartile
 """
+
+MONTHLY_PAYMENT_TREND_SQL = _CLEAN_CTE + f"""
+, g AS (SELECT CAST(date_trunc('month', payment_date) AS DATE) AS month, count(payment_id) AS payments,
+    CAST(sum(paid_amount) AS DECIMAL(38, 4)) AS paid, count(DISTINCT customer_id) AS paying_customers,
+    sum(delay_days) AS dsum, count(delay_days) AS dn,
+    count(*) FILTER (WHERE delay_days > 30) AS late
+  FROM d WHERE payment_date IS NOT NULL GROUP BY 1)
+SELECT month, CAST(payments AS BIGINT) AS payments, paid, CAST(paying_customers AS BIGINT) AS paying_customers,
+  CASE WHEN dn > 0 THEN CAST({_half_up('dsum', 'dn', 1)} AS DECIMAL(10, 1)) END AS avg_delay,
+  CASE WHEN dn > 0 THEN CAST({_half_up('100 * late', 'dn', 2)} AS DECIMAL(10, 2)) END AS late_pct
+FROM g
+"""
+
+CURRENCY_TOTALS_SQL = _CLEAN_CTE + """
+SELECT currency_clean AS currency, CAST(count(*) AS BIGINT) AS orders,
+  CAST(count(amount_num) AS BIGINT) AS valued_orders, CAST(sum(amount_num) AS DECIMAL(38, 4)) AS amount,
+  CAST(round(avg(amount_num), 2) AS DECIMAL(38, 2)) AS avg_amount
+FROM dw_orders GROUP BY currency_clean
+"""
