@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,7 @@ def customer_segmentation_run(spark: SparkSession, data_dir: str, root: str | No
     features, segmented, centers, inertia = segment_customers(spark, data_dir, restarts)
     projected, ratios = clustering.pca_projection(segmented, feat.FEATURES)
     labels = projected.select("customer_id", "segment", "pca_1", "pca_2")
+    write_labels(spark, data_dir, segmented, root)
     full = features.join(labels, "customer_id")
     path = table_path(spark, "customer_segments", root)
     refresh_table(full, path)
@@ -69,10 +72,36 @@ def pca_projection(spark: SparkSession, data_dir: str, root: str | None = None)
     return projected.select("customer_id", "pca_1", "pca_2")
 
 
-def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def labels_path(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
+    tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return table_path(spark, f"segment_labels/{tag}", root)
+
+
+def write_labels(spark: SparkSession, data_dir: str, segmented: DataFrame,
+                 root: str | None = None) -> DataFrame:
+    path = labels_path(spark, data_dir, root)
+    refresh_table(segmented.select("customer_id", F.col("segment").cast("int")), path)
+    return spark.read.parquet(path)
+
+
+def segment_labels(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The segmentation run's labels for this data folder, computing them when absent.
+
+    Classifier jobs train on the segments of the latest segmentation run of the
+    same data, as a training job reading the segments table would; a new
+    segmentation run replaces them.
+    """
+    try:
+        return spark.read.parquet(labels_path(spark, data_dir, root))
+    except AnalysisException:
+        _, segmented, _, _ = segment_customers(spark, data_dir)
+        return write_labels(spark, data_dir, segmented, root)
+
+
+def labelled_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Customer features with the k-means segment as label."""
-    features, segmented, _, _ = segment_customers(spark, data_dir)
-    return features.join(segmented.select("customer_id", "segment"), "customer_id")
+    return customer_features_of(spark, data_dir).join(segment_labels(spark, data_dir, root),
+                                                      "customer_id")
 
 
 def _split(labelled: DataFrame):
@@ -115,7 +144,7 @@ def cross_validate(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFr
 def segment_classifier_training(spark: SparkSession, data_dir: str, root: str | None = None,
                                 folds: int = 5) -> DataFrame:
     """Fit the three classifiers on one split, keep the best on test accuracy and save it."""
-    train, test = _split(labelled_features(spark, data_dir))
+    train, test = _split(labelled_features(spark, data_dir, root))
     with ThreadPoolExecutor(max_workers=len(clf.MODEL_NAMES)) as pool:
         fits = dict(zip(clf.MODEL_NAMES, pool.map(lambda n: clf.fit_model(n, train), clf.MODEL_NAMES)))
     cv = _cv_all(train, folds)

@@ -12,20 +12,15 @@ from ledgerlens.runtime import table_path
 from ledgerlens.sources.sinks import export_csv
 
 
-# Inputs persisted by the latest detail build per data folder; released when
-# the next build for that folder starts, so at most one set is held.
-_HELD: dict[str, list[DataFrame]] = {}
-
-
 def details_from_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer-rooted payment detail, cleansing the staging tables once per build."""
-    for df in _HELD.pop(data_dir, []):
-        df.unpersist()
+    """Customer-rooted payment detail, from raw staging through cleansing.
+
+    The plan reads each cleansed input more than once (see ``payment_details``);
+    recomputing those scans measured faster than caching them, so nothing is
+    persisted.
+    """
     dw = cleansed(spark, data_dir)
-    held: list[DataFrame] = []
-    details = kpis.payment_details(dw["dw_customers"], dw["dw_orders"], dw["dw_payments"], held)
-    _HELD[data_dir] = held
-    return details
+    return kpis.payment_details(dw["dw_customers"], dw["dw_orders"], dw["dw_payments"])
 
 
 def payment_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,15 +50,29 @@ def flag_duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.flag_duplicate_payments(read_staging(spark, data_dir, "st_payments"))
 
 
-def build_log(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
-    """The consistency log of one run, computed lazily (not written)."""
+def build_log(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None,
+              with_ids: bool = True) -> DataFrame:
+    """The consistency log of one run, computed lazily (not written).
+
+    Reports do not need ``log_id``; ``with_ids=False`` leaves it NULL and
+    skips the shuffle that numbers repeated rows.
+    """
     customers, orders, payments = _staging(spark, data_dir)
     log = validation.consistency_log(
         validation.validate_customers(customers),
         validation.validate_orders(orders, customers),
         validation.validate_payments(payments, orders),
         run_ts or _now())
-    return validation.with_log_ids(log).select(*validation.LOG_HEAD, *validation.LOG_FLAGS)
+    if with_ids:
+        log = validation.with_log_ids(log)
+    else:
+        log = log.withColumn("log_id", F.lit(None).cast("string"))
+    return log.select(*validation.LOG_HEAD, *validation.LOG_FLAGS)
+
+
+def report_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log rows that the quality reports aggregate (no ids needed)."""
+    return build_log(spark, data_dir, with_ids=False)
 
 
 def consistency_log_run(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None,
@@ -82,51 +96,51 @@ def staging_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qr.dq_run_counts(build_log(spark, data_dir))
+    return qr.dq_run_counts(report_log(spark, data_dir))
 
 
 def dq_severity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qr.dq_severity_summary(build_log(spark, data_dir))
+    return qr.dq_severity_summary(report_log(spark, data_dir))
 
 
 def dq_headline_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qr.dq_headline_rules(build_log(spark, data_dir))
+    return qr.dq_headline_rules(report_log(spark, data_dir))
 
 
 def dq_critical_records(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return qr.dq_critical_records(build_log(spark, data_dir), n)
+    return qr.dq_critical_records(report_log(spark, data_dir), n)
 
 
 def dq_executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qr.dq_executive_summary(build_log(spark, data_dir))
+    return qr.dq_executive_summary(report_log(spark, data_dir))
 
 
 def dq_issues_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qr.dq_issues_by_table(build_log(spark, data_dir))
+    return qr.dq_issues_by_table(report_log(spark, data_dir))
 
 
 def dq_top_rules(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return qr.dq_top_rules(build_log(spark, data_dir), n=n)
+    return qr.dq_top_rules(report_log(spark, data_dir), n=n)
 
 
 def dq_severity_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qr.dq_severity_share(build_log(spark, data_dir))
+    return qr.dq_severity_share(report_log(spark, data_dir))
 
 
 def dq_worst_customers(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    return qr.dq_worst_customers(build_log(spark, data_dir), n)
+    return qr.dq_worst_customers(report_log(spark, data_dir), n)
 
 
 def dq_worst_orders(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    return qr.dq_worst_orders(build_log(spark, data_dir), n)
+    return qr.dq_worst_orders(report_log(spark, data_dir), n)
 
 
 def dq_worst_payments(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    return qr.dq_worst_payments(build_log(spark, data_dir), n)
+    return qr.dq_worst_payments(report_log(spark, data_dir), n)
 
 
 def dq_table_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qr.dq_table_scores(staging_counts(spark, data_dir), build_log(spark, data_dir))
+    return qr.dq_table_scores(staging_counts(spark, data_dir), report_log(spark, data_dir))
 
 
 def quality_report_export(spark: SparkSession, data_dir: str, root: str | None = None,
