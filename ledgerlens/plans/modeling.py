@@ -30,9 +30,11 @@ def _scaled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return features, scaled
 
 
-def segment_customers(spark: SparkSession, data_dir: str, restarts: int = 10):
+def segment_customers(spark: SparkSession, data_dir: str, restarts: int = 10,
+                      features: DataFrame | None = None):
     """Scaled features with ``segment`` and the settled centres."""
-    features, scaled = _scaled(spark, data_dir)
+    features = features if features is not None else customer_features_of(spark, data_dir)
+    scaled, _ = feat.standardize(features, feat.FEATURES)
     scaled = scaled.persist()
     segmented, centers, inertia = clustering.kmeans_segments(scaled, feat.FEATURES, K, SEED, restarts)
     return features, segmented, centers, inertia
@@ -40,18 +42,30 @@ def segment_customers(spark: SparkSession, data_dir: str, restarts: int = 10):
 
 def customer_segmentation_run(spark: SparkSession, data_dir: str, root: str | None = None,
                               restarts: int = 10) -> DataFrame:
-    """k-means (k = 4) on standardized features plus a 2-D projection; writes segments and centres."""
-    features, segmented, centers, inertia = segment_customers(spark, data_dir, restarts)
-    projected, ratios = clustering.pca_projection(segmented, feat.FEATURES)
-    labels = projected.select("customer_id", "segment", "pca_1", "pca_2")
-    write_labels(spark, data_dir, segmented, root)
-    full = features.join(labels, "customer_id")
-    path = table_path(spark, "customer_segments", root)
-    refresh_table(full, path)
-    refresh_table(spark.createDataFrame(
-        [(i, [float(v) for v in c]) for i, c in enumerate(centers)],
-        "segment int, center array<double>").withColumn("inertia", F.lit(inertia)),
-        table_path(spark, "segment_centres", root))
+    """k-means (k = 4) on standardized features plus a 2-D projection; writes segments and centres.
+
+    The feature table feeds several passes (scaling statistics, every k-means
+    restart, projection, the written output), so it is persisted for the run
+    and released once the results are on storage.
+    """
+    features = customer_features_of(spark, data_dir).persist()
+    try:
+        _, segmented, centers, inertia = segment_customers(spark, data_dir, restarts, features)
+        projected, ratios = clustering.pca_projection(segmented, feat.FEATURES)
+        labels = projected.select("customer_id", "segment", "pca_1", "pca_2")
+        write_labels(spark, data_dir, segmented, root)
+        full = features.join(labels, "customer_id")
+        path = table_path(spark, "customer_segments", root)
+        refresh_table(full, path)
+        refresh_table(spark.createDataFrame(
+            [(i, [float(v) for v in c]) for i, c in enumerate(centers)],
+            "segment int, center array<double>").withColumn("inertia", F.lit(inertia)),
+            table_path(spark, "segment_centres", root))
+        refresh_table(spark.createDataFrame([(i + 1, r) for i, r in enumerate(ratios)],
+                                            "component int, explained_variance_ratio double"),
+                      table_path(spark, "segment_pca_variance", root))
+    finally:
+        features.unpersist()
     return spark.read.parquet(path).select(
         "customer_id", F.col("segment").cast("int"), "pca_1", "pca_2")
 
