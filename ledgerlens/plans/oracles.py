@@ -8,6 +8,7 @@ from ledgerlens.plans import staging_sql as s
 ORACLES: dict[str, str] = {
     "read_staging": s.READ_STAGING_SQL,
     "profile_missing": s.PROFILE_MISSING_SQL,
+    "profiling_run": s.PROFILING_RUN_SQL,
     "reconcile_null_keys": s.RECONCILE_NULL_KEYS_SQL,
     "flag_duplicate_payments": s.FLAG_DUPLICATE_PAYMENTS_SQL,
     "flag_order_before_signup": s.FLAG_ORDER_BEFORE_SIGNUP_SQL,

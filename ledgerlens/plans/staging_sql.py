@@ -77,3 +77,39 @@ SELECT op.record_id, op.customer_id, op.order_date_prefix, f.first_reg_prefix
 FROM op JOIN f ON op.customer_id = f.customer_id
 WHERE op.order_date_prefix < f.first_reg_prefix
 """
+
+
+def _values(table: str, cols: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, nullif({c}, '') AS value FROM {table}"
+        for c in cols)
+
+
+PROFILING_RUN_SQL = f"""
+WITH vals AS (
+  {_values('st_customers', ['customer_id', 'full_name', 'email', 'phone', 'reg_date'])}
+  UNION ALL {_values('st_orders', ['order_id', 'customer_id', 'order_date', 'amount', 'currency'])}
+  UNION ALL {_values('st_payments', ['payment_id', 'order_id', 'payment_date', 'amount', 'method'])}),
+counted AS (SELECT table_name, column_name, value, count(*) AS n FROM vals WHERE value IS NOT NULL
+            GROUP BY ALL),
+m AS (SELECT c.entry_id, v.value, v.n FROM profile_catalog c
+      JOIN counted v ON v.table_name = c.table_name AND v.column_name = c.column_name
+      WHERE regexp_matches(v.value, c.regex)),
+s AS (SELECT entry_id, sum(n) AS form, count(*) FILTER (WHERE n > 1) AS dups, min(value) AS lo,
+        max(value) AS hi FROM m GROUP BY entry_id),
+totals AS (SELECT 'st_customers' AS table_name, count(*) AS total FROM st_customers
+           UNION ALL SELECT 'st_orders', count(*) FROM st_orders
+           UNION ALL SELECT 'st_payments', count(*) FROM st_payments),
+r AS (SELECT c.*, t.total, coalesce(s.form, 0) AS form, coalesce(s.dups, 0) AS dups,
+        CASE WHEN regexp_full_match(s.lo, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+             THEN CAST(s.lo AS DOUBLE) END AS lo_num,
+        CASE WHEN regexp_full_match(s.hi, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+             THEN CAST(s.hi AS DOUBLE) END AS hi_num
+      FROM profile_catalog c LEFT JOIN totals t USING (table_name) LEFT JOIN s USING (entry_id))
+SELECT CAST(entry_id AS BIGINT) AS entry_id, table_name, column_name, input_form, regex, normalized_form,
+  CAST(total AS BIGINT) AS no_records, CAST(form AS BIGINT) AS no_records_form,
+  CASE WHEN total > 0 THEN form / total END AS percentage, CAST(dups AS BIGINT) AS duplicates,
+  CASE WHEN lo_num IS NOT NULL AND hi_num IS NOT NULL THEN lo_num END AS min_value,
+  CASE WHEN lo_num IS NOT NULL AND hi_num IS NOT NULL THEN hi_num END AS max_value
+FROM r
+"""
