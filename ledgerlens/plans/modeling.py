@@ -31,11 +31,17 @@ def _scaled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def segment_customers(spark: SparkSession, data_dir: str, restarts: int = 10,
-                      features: DataFrame | None = None):
-    """Scaled features with ``segment`` and the settled centres."""
+                      features: DataFrame | None = None, held: list | None = None):
+    """Scaled features with ``segment`` and the settled centres.
+
+    The scaled table is persisted for the iterative fit; it is appended to
+    ``held`` so the caller can release it once results are written.
+    """
     features = features if features is not None else customer_features_of(spark, data_dir)
     scaled, _ = feat.standardize(features, feat.FEATURES)
     scaled = scaled.persist()
+    if held is not None:
+        held.append(scaled)
     segmented, centers, inertia = clustering.kmeans_segments(scaled, feat.FEATURES, K, SEED, restarts)
     return features, segmented, centers, inertia
 
@@ -49,8 +55,9 @@ def customer_segmentation_run(spark: SparkSession, data_dir: str, root: str | No
     and released once the results are on storage.
     """
     features = customer_features_of(spark, data_dir).persist()
+    held = [features]
     try:
-        _, segmented, centers, inertia = segment_customers(spark, data_dir, restarts, features)
+        _, segmented, centers, inertia = segment_customers(spark, data_dir, restarts, features, held)
         projected, ratios = clustering.pca_projection(segmented, feat.FEATURES)
         labels = projected.select("customer_id", "segment", "pca_1", "pca_2")
         write_labels(spark, data_dir, segmented, root)
@@ -65,7 +72,8 @@ def customer_segmentation_run(spark: SparkSession, data_dir: str, root: str | No
                                             "component int, explained_variance_ratio double"),
                       table_path(spark, "segment_pca_variance", root))
     finally:
-        features.unpersist()
+        for df in held:
+            df.unpersist()
     return spark.read.parquet(path).select(
         "customer_id", F.col("segment").cast("int"), "pca_1", "pca_2")
 
@@ -108,8 +116,13 @@ def segment_labels(spark: SparkSession, data_dir: str, root: str | None = None)
     try:
         return spark.read.parquet(labels_path(spark, data_dir, root))
     except AnalysisException:
-        _, segmented, _, _ = segment_customers(spark, data_dir)
-        return write_labels(spark, data_dir, segmented, root)
+        held: list = []
+        try:
+            _, segmented, _, _ = segment_customers(spark, data_dir, held=held)
+            return write_labels(spark, data_dir, segmented, root)
+        finally:
+            for df in held:
+                df.unpersist()
 
 
 def labelled_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -118,9 +131,12 @@ def labelled_features(spark: SparkSession, data_dir: str, root: str | None = Non
                                                       "customer_id")
 
 
-def _split(labelled: DataFrame):
+def _split(labelled: DataFrame, held: list | None = None):
     split = clf.stratified_split(labelled, "segment")
-    rows = labelled.join(split.select("customer_id", "split"), "customer_id").persist()
+    rows = labelled.join(split.select("customer_id", "split"), "customer_id")
+    if held is not None:
+        rows = rows.persist()
+        held.append(rows)
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
@@ -158,7 +174,17 @@ def cross_validate(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFr
 def segment_classifier_training(spark: SparkSession, data_dir: str, root: str | None = None,
                                 folds: int = 5) -> DataFrame:
     """Fit the three classifiers on one split, keep the best on test accuracy and save it."""
-    train, test = _split(labelled_features(spark, data_dir, root))
+    held: list = []
+    try:
+        return _classifier_training(spark, data_dir, root, folds, held)
+    finally:
+        for df in held:
+            df.unpersist()
+
+
+def _classifier_training(spark: SparkSession, data_dir: str, root: str | None, folds: int,
+                         held: list) -> DataFrame:
+    train, test = _split(labelled_features(spark, data_dir, root), held)
     with ThreadPoolExecutor(max_workers=len(clf.MODEL_NAMES)) as pool:
         fits = dict(zip(clf.MODEL_NAMES, pool.map(lambda n: clf.fit_model(n, train), clf.MODEL_NAMES)))
     cv = _cv_all(train, folds)
