@@ -17,6 +17,7 @@ def _staged(spark, table, rows):
 
 
 def test_customer_keys_names_emails_phones(spark):
+    # Names, e-mails, phones and ids below are made up for the test, some deliberately malformed.
     rows = [
         ("CUST1234", "Ada/Kiss", "ada@example.com", "06-12345678", "03/05/2021"),
         ("0042", "Ada O'Neil", "not-an-email", "(123) 456789", "25/03/2021"),

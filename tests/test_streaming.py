@@ -21,6 +21,7 @@ def _write(spark, rows, schema, path):
 
 
 def test_payment_streams_match_batch(spark, tmp_path):
+    # Names, e-mails, phones and ids below are made up for the test, some deliberately malformed.
     data = tmp_path / "in"
     data.mkdir()
     first = [("PAY1", "ORD1", "2024-01-02", "10", "card"), ("2", "ORD1", "2023-12-31", "500", ""),

@@ -7,6 +7,7 @@ from ledgerlens.sources.staging import conform_staging
 
 
 def test_amount_rules_and_overpayment(spark):
+    # Names, e-mails, phones and ids below are made up for the test, some deliberately malformed.
     orders = conform_staging(spark.createDataFrame([
         ("O1", "C1", "2024-01-05", "50", "HUF"),
         ("O1", "C1", "2024-01-05", "100", "HUF"),
@@ -45,6 +46,7 @@ def test_amount_rules_and_overpayment(spark):
 
 
 def test_customer_severity_and_sample(spark):
+    # Made-up customer rows, deliberately incomplete.
     rows = [
         (None, None, "x", "12345", "2024-01-01"),
         ("C2", "Ada", None, None, "N/A"),
