@@ -46,4 +46,9 @@ ORACLES: dict[str, str] = {
     "customer_coverage": e.CUSTOMER_COVERAGE_SQL,
     "customer_features": e.CUSTOMER_FEATURES_SQL,
     "expand_partial_features": e.EXPAND_PARTIAL_FEATURES_SQL,
+    "standardize_features": e.STANDARDIZE_FEATURES_SQL,
+    "transaction_risk_features": e.TRANSACTION_RISK_FEATURES_SQL,
+    "warehouse_refresh": k.WAREHOUSE_REFRESH_SQL,
+    "payment_stream_cleanse": k.CLEANSE_PAYMENTS_SQL,
+    "payment_stream_validation": q.VALIDATE_PAYMENTS_SQL,
 }

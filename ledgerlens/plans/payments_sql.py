@@ -310,3 +310,14 @@ SELECT currency_clean AS currency, CAST(count(*) AS BIGINT) AS orders,
   CAST(round(avg(amount_num), 2) AS DECIMAL(38, 2)) AS avg_amount
 FROM dw_orders GROUP BY currency_clean
 """
+
+WAREHOUSE_REFRESH_SQL = f"""
+WITH cc AS ({CLEANSE_CUSTOMERS_SQL}), co AS ({CLEANSE_ORDERS_SQL}), cp AS ({CLEANSE_PAYMENTS_SQL})
+SELECT 'dw_customers' AS table_name, CAST(count(*) AS BIGINT) AS rows_written,
+  CAST(coalesce(sum(dq_score), 0) AS BIGINT) AS dq_score_sum,
+  CAST(count(*) FILTER (WHERE customer_id_norm IS NULL) AS BIGINT) AS null_keys FROM cc
+UNION ALL SELECT 'dw_orders', count(*), coalesce(sum(dq_score), 0),
+  count(*) FILTER (WHERE order_id_clean IS NULL) FROM co
+UNION ALL SELECT 'dw_payments', count(*), coalesce(sum(dq_score), 0),
+  count(*) FILTER (WHERE payment_id_clean IS NULL) FROM cp
+"""

@@ -159,3 +159,30 @@ SELECT prospect_id, CAST(order_id_nunique AS DOUBLE) AS order_id_nunique,
     AS payment_frequency
 FROM prospects
 """
+
+_FEATURE_NAMES = ["order_id_nunique", "payment_id_count", "amount_sum", "amount_mean", "amount_median",
+                  "amount_std", "amount_order_sum", "amount_order_mean", "amount_order_median",
+                  "payment_delay_days_mean", "payment_delay_days_median", "payment_delay_days_min",
+                  "payment_delay_days_max", "payment_delay_days_std", "recency_days",
+                  "customer_lifetime_days", "payment_frequency"]
+
+STANDARDIZE_FEATURES_SQL = f"""
+WITH cf AS ({CUSTOMER_FEATURES_SQL})
+SELECT customer_id, """ + ",\n  ".join(
+    f"CASE WHEN stddev_pop({f}) OVER () > 0 THEN ({f} - avg({f}) OVER ()) / stddev_pop({f}) OVER () "
+    f"ELSE 0.0 END AS {f}" for f in _FEATURE_NAMES) + """
+FROM cf
+"""
+
+TRANSACTION_RISK_FEATURES_SQL = _READ + """
+, r AS (SELECT payment_id, customer_id, amount, payment_date,
+          CAST(payment_date - order_date AS INTEGER) AS payment_delay_days FROM merged),
+st AS (SELECT avg(CAST(amount AS DOUBLE)) AS am, stddev_samp(CAST(amount AS DOUBLE)) AS asd,
+         avg(payment_delay_days) AS dm, stddev_samp(CAST(payment_delay_days AS DOUBLE)) AS dsd FROM r)
+SELECT payment_id, customer_id, amount, payment_date, payment_delay_days,
+  CASE WHEN asd > 0 THEN abs(CAST(amount AS DOUBLE) - am) / asd END AS amount_zscore,
+  CASE WHEN dsd > 0 THEN abs(payment_delay_days - dm) / dsd END AS delay_zscore,
+  CAST(coalesce(dayofweek(payment_date) IN (0, 6), false) AS INTEGER) AS is_weekend,
+  CAST(coalesce(abs(payment_delay_days) > 365, false) AS INTEGER) AS unusual_delay
+FROM r, st
+"""
