@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import packing, quality, repair, sharding, token_counts, warc
+from ledgerlens.llm import near_duplicates, packing, quality, repair, sharding, token_counts, warc
 from ledgerlens.llm.scratch import shared_folder, written
 from ledgerlens.llm.tokens import tokenizer_path
 from ledgerlens.runtime import read_table
@@ -52,3 +52,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_archives(catalog, folder).where("is_last").select(
         "page_id", F.col("bytes_so_far").alias("payload_bytes"), F.col("digest_so_far").alias("payload_digest"),
         "record_type", "refers_to")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the class of its near-duplicates (80 % of five-word shingles shared)."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))

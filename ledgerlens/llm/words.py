@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20  # text handled at once; one longer text is read in blocks of this size
 
@@ -50,7 +51,7 @@ def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
 
 def text_slices(batch: pa.RecordBatch, column: int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batch`` in slices with at most ``size`` bytes of text, or one row."""
-    lengths = np.nan_to_num(pa.compute.binary_length(batch.column(column)).to_numpy(zero_copy_only=False)).astype(np.int64)
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     ends, start = np.cumsum(lengths), 0
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0
@@ -61,7 +62,7 @@ def text_slices(batch: pa.RecordBatch, column: int, size: int = SLICE_BYTES) ->
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and the offsets of its rows; null is empty."""
-    texts = pa.compute.fill_null(texts.cast(pa.large_string()), "")
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
@@ -90,15 +91,3 @@ def hash_words(texts: pa.Array) -> Words:
     first = np.searchsorted(begin, at)
     row_start = np.repeat(at[:-1], np.diff(first))
     return Words(mixed(hashes), begin - row_start, end - row_start, first)
-
-
-def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
-    """A hash for each run of ``width`` words of one text, fewer words giving one shingle."""
-    if not len(words):
-        return words
-    width = min(width, len(words))
-    n = len(words) - width + 1
-    total = np.zeros(n, np.uint64)
-    for i in range(width):
-        total = (total + words[i:i + n]) * np.uint64(_BASE)
-    return mixed(total)
