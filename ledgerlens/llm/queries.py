@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import near_duplicates, packing, quality, repair, sharding, token_counts, warc
+from ledgerlens.llm import decontamination, near_duplicates, packing, passages, quality, repair, sharding, token_counts, warc
 from ledgerlens.llm.scratch import shared_folder, written
 from ledgerlens.llm.tokens import tokenizer_path
 from ledgerlens.runtime import read_table
@@ -57,3 +57,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the class of its near-duplicates (80 % of five-word shingles shared)."""
     return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share: one row per repeat, with the document that leads."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, whole or with up to a fifth of its words edited."""
+    return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
