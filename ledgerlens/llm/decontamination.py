@@ -36,25 +36,33 @@ class Band(NamedTuple):
 
     seed: int
     places: list[int]
-    known: list[np.ndarray]     # for each place, a table of the low 16 bits of what items have up to there
+    known: list[np.ndarray]     # for each place, which low 16 bits items have there
     values: np.ndarray          # of whole bands, sorted
     items: np.ndarray
 
 
-def _sampled(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int, places: list[int],
+def _sampled(words: np.ndarray, at: np.ndarray, seed: int, places: list[int], last: np.ndarray | None = None,
              known: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Walk from each start; the starts that can still match an item, and their values."""
-    bits = mixed(words, seed)
-    at, value, step = starts.copy(), np.zeros(len(starts), np.uint64), 0
+    """Walk from each start; the starts that can still match an item, and their values.
+
+    ``words`` goes on for as many words as a walk has steps.  Items end at ``last``; a
+    walk that leaves its text finds nothing there that survives verification.
+    """
+    bits = words * np.uint64(2 * seed + 0x9E3779B97F4A7C15)  # read from the top, where every bit of a word counts
+    starts, at, value, step = at, at.copy(), np.zeros(len(at), np.uint64), 0
     for k, place in enumerate(places):
         for step in range(step, place):
-            at += ((bits[at] >> np.uint64(step % 64)) & np.uint64(1)).astype(at.dtype)
-            np.minimum(at, ends, out=at)
+            at += (bits[at] >> np.uint64(63 - step % 64)).view(np.int64) & 1
+            if last is not None:
+                np.minimum(at, last, out=at)
         step = place
-        value = mixed(value + words[at])
+        value = value + words[at]
         if known:
-            stays = known[k][value & np.uint64(0xFFFF)]
-            at, value, starts, ends = at[stays], value[stays], starts[stays], ends[stays]
+            stays = np.flatnonzero(known[k][value & np.uint64(0xFFFF)])
+            at, value, starts = at[stays], value[stays], starts[stays]
+        elif k == len(places) - 1:
+            break
+        value = mixed(value)
     return starts, value
 
 
@@ -80,9 +88,10 @@ class Index:
                 places = [k * stretch + int(rng.integers(stretch)) for k in range(SAMPLES)]
                 seed, known = 1000 * band + least, []
                 for k in range(SAMPLES):
-                    _, value = _sampled(flat, begins[group], begins[group] + sizes[group] - 1, seed, places[:k + 1])
+                    _, value = _sampled(flat, begins[group], seed, places[:k + 1], begins[group] + sizes[group] - 1)
                     known.append(np.zeros(1 << 16, bool))
                     known[-1][value & np.uint64(0xFFFF)] = True
+                value = mixed(value)
                 order = np.argsort(value)
                 self.bands.append(Band(seed, places, known, value[order], group[order]))
             least *= 2
@@ -92,9 +101,10 @@ class Index:
         words, begin, end, first = hash_words(texts)
         of = np.repeat(np.arange(len(first) - 1), np.diff(first))
         starts, ends = np.arange(len(words)), first[1:][of] - 1
+        longer = np.append(words, np.zeros(max((b.places[-1] for b in self.bands), default=0), np.uint64))
         pairs = set()
         for band in self.bands:
-            at, value = _sampled(words, starts, ends, band.seed, band.places, band.known)
+            at, value = _sampled(longer, starts, band.seed, band.places, known=band.known)
             lo, hi = np.searchsorted(band.values, value, "left"), np.searchsorted(band.values, value, "right")
             for s, a, b in zip(at[lo < hi].tolist(), lo[lo < hi], hi[lo < hi]):
                 pairs.update((s, i) for i in band.items[a:b].tolist())
