@@ -35,7 +35,7 @@ from ledgerlens.llm.scratch import written
 from ledgerlens.llm.tokens import encoder
 
 BLOCK_IDS = 1 << 21
-PAIRS_AT_ONCE = 2048
+PAIRS_AT_ONCE = 8192
 LEAST_COUNT = 16   # a pair must recur so often to be worth a rule
 SYMBOLS = 1 << 16
 

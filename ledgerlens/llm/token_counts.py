@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.tokens import KNOWN_WORDS
+from ledgerlens.llm.tokens import KNOWN_WORDS, byte_symbols
 from ledgerlens.llm.words import text_bytes
 
 CHUNK_CHARS = 1 << 16
@@ -40,18 +40,11 @@ MAX_TRANSITIONS = 1_500_000  # compiled transitions kept by one Python worker
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def _byte_of_symbol() -> dict[str, int]:
-    """Byte-level files write printable bytes as themselves and the others from U+0100 on."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 class Transducer:
     """Reads the bytes of a piece and adds up the token counts of its transitions."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list):
-        code = _byte_of_symbol()
+        code = {c: b for b, c in enumerate(byte_symbols())}
         raw = lambda s: bytes(code[c] for c in s)
         pairs = (m.split(" ") if isinstance(m, str) else m for m in merges)
         self._rank = {(raw(a), raw(b)): i for i, (a, b) in enumerate(pairs)}

@@ -9,25 +9,72 @@ with long runs of white space or characters that may count as such are encoded w
 from __future__ import annotations
 
 import os
+from struct import pack
+from unicodedata import is_normalized
 
 import numpy as np
 
-KNOWN_WORDS = 600_000  # words remembered by one Python worker before it starts afresh
+KNOWN_WORDS = 300_000  # words met before one Python worker forgets those not seen since the last time
+
+
+def byte_symbols() -> list[str]:
+    """How byte-level files write each byte: printable ones as themselves, others from U+0100 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = (chr(256 + i) for i in range(256))
+    return [chr(b) if b in shown else next(hidden) for b in range(256)]
 
 
 class _Known(dict):
-    """Ids by word, as little-endian unsigned 32-bit integers."""
+    """Ids by word, as little-endian unsigned 32-bit integers.
+
+    A key stands for the word after a space, or after the line feed that it begins with.
+    Words of letters only, which are one piece each, go to the library's model directly.
+    """
 
     def __init__(self, tokenizer):
         super().__init__()
-        self._tokenizer = tokenizer
+        self._older: dict[str, bytes] = {}
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        normal = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self._lowers = normal("A") == "a"
+        self._space = tokenizer.pre_tokenizer.pre_tokenize_str(normal(" a"))[0][0][:-1]
+        self._symbols = byte_symbols()
+        self._newline = self.whole("\n")
+        self._marks = {m: self.whole(m) for m in (".", ",", ".,", ",.")}
 
     def whole(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return np.asarray(ids, "<u4").tobytes()
 
+    def _letters(self, word: str, before: str) -> bytes:
+        if not word.isascii():
+            word = "".join([self._symbols[b] for b in word.encode()])
+        ids = [t.id for t in self._model.tokenize(before + word)]
+        return pack(f"<{len(ids)}I", *ids)
+
+    def forget(self) -> None:
+        """Keep only the words seen since the last call."""
+        self._older = dict(self)
+        self.clear()
+
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.whole(word if word[:1] == "\n" else " " + word)
+        if (ids := self._older.get(word)) is not None:
+            self[word] = ids
+            return ids
+        core = word.rstrip(".,")
+        marks = word[len(core):]
+        letters = core.removeprefix("\n")
+        if self._lowers:
+            letters = letters.lower() if letters.isascii() else letters if letters.islower() and is_normalized("NFC", letters) else ""
+        if not letters.isalpha() or marks and marks not in self._marks:
+            ids = self.whole(word if word[:1] == "\n" else " " + word)
+        elif marks:
+            ids = self[core] + self._marks[marks]
+        elif word[0] == "\n":
+            ids = self._newline + self._letters(letters, "")
+        else:
+            ids = self._letters(letters, self._space)
+        self[word] = ids
         return ids
 
 
@@ -52,7 +99,7 @@ class Encoder:
         if "   " in flat or flat.endswith("  ") or not flat.isprintable():
             return self._known.whole(text)
         if len(self._known) > KNOWN_WORDS:
-            self._known.clear()
+            self._known.forget()
         first, *words = text.replace("\n", " \n").split(" ")
         return self._known.whole(first) + b"".join(map(self._known.__getitem__, words))
 
