@@ -5,7 +5,8 @@ row into one task.  Here rows are range-partitioned on the full sort order
 (which must be total, so equal keys can still be split between tasks), sorted
 inside each partition and numbered by position; a prefix sum over the
 per-partition counts (one small row per partition) turns local positions into
-global ranks.  Everything stays in the JVM.
+global ranks.  The numbered rows are written once, so that counts and positions come
+from the same partitions however Spark plans the rest.  Everything stays in the JVM.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.runtime import written
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition above bit 33
 
 
@@ -27,7 +30,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
     n_parts = partitions or _partitions(df)
     ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
     mid = F.monotonically_increasing_id()
-    tagged = (ranged.withColumn("_rk_mid", mid)
+    tagged = (written(ranged.withColumn("_rk_mid", mid), "ranked")
               .withColumn("_rk_part", F.shiftrightunsigned(F.col("_rk_mid"), _POSITION_BITS))
               .withColumn("_rk_pos", F.col("_rk_mid").bitwiseAND((1 << _POSITION_BITS) - 1)))
     counts = tagged.groupBy("_rk_part").agg(F.count(F.lit(1)).alias("_rk_n"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +15,8 @@ from ledgerlens.operators import features as feat
 from ledgerlens.operators.isolation_forest import isolation_forest
 from ledgerlens.operators.outliers import elliptic_envelope, one_class_svm
 from ledgerlens.plans.preparation import customer_features_of, merged_payments
-from ledgerlens.runtime import read_table, table_path
-from ledgerlens.sources.sinks import refresh_table
+from ledgerlens.runtime import read_table, table_path, written
+from ledgerlens.sources.sinks import latest_run, new_run, read_latest, refresh_table
 
 K = 4
 SEED = 42
@@ -74,7 +73,7 @@ def customer_segmentation_run(spark: SparkSession, data_dir: str, root: str | No
     finally:
         for df in held:
             df.unpersist()
-    return spark.read.parquet(path).select(
+    return read_latest(spark, path).select(
         "customer_id", F.col("segment").cast("int"), "pca_1", "pca_2")
 
 
@@ -94,16 +93,19 @@ def pca_projection(spark: SparkSession, data_dir: str, root: str | None = None)
     return projected.select("customer_id", "pca_1", "pca_2")
 
 
+def _tag(data_dir: str) -> str:
+    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def labels_path(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
-    tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return table_path(spark, f"segment_labels/{tag}", root)
+    return table_path(spark, f"segment_labels/{_tag(data_dir)}", root)
 
 
 def write_labels(spark: SparkSession, data_dir: str, segmented: DataFrame,
                  root: str | None = None) -> DataFrame:
     path = labels_path(spark, data_dir, root)
     refresh_table(segmented.select("customer_id", F.col("segment").cast("int")), path)
-    return spark.read.parquet(path)
+    return read_latest(spark, path)
 
 
 def segment_labels(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -114,8 +116,8 @@ def segment_labels(spark: SparkSession, data_dir: str, root: str | None = None)
     segmentation run replaces them.
     """
     try:
-        return spark.read.parquet(labels_path(spark, data_dir, root))
-    except AnalysisException:
+        return read_latest(spark, labels_path(spark, data_dir, root))
+    except FileNotFoundError:
         held: list = []
         try:
             _, segmented, _, _ = segment_customers(spark, data_dir, held=held)
@@ -199,7 +201,7 @@ def _classifier_training(spark: SparkSession, data_dir: str, root: str | None, f
         tr, te, f1 = metrics[name]
         rows.append((name, tr, te, f1, cv[name][0], cv[name][1], name == best))
     chosen = fits[best]
-    chosen.save(table_path(spark, MODEL_DIR, root),
+    chosen.save(new_run(model_path(spark, data_dir, root)),
                 {"test_accuracy": metrics[best][1], "test_f1": metrics[best][2]})
     refresh_table(clf.prediction_table(chosen, test).withColumn(
         "correct", F.col("true_segment") == F.col("predicted_segment")),
@@ -216,14 +218,18 @@ def _importance_frame(spark: SparkSession, fit: clf.FittedModel) -> DataFrame:
                                  "rank int, feature string, importance double")
 
 
+def model_path(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
+    """Where the classifier trained on this data folder is kept."""
+    return table_path(spark, f"{MODEL_DIR}/{_tag(data_dir)}", root)
+
+
 def saved_model(spark: SparkSession, data_dir: str, root: str | None = None):
-    """Load the saved classifier, training and saving it first when none exists."""
-    path = table_path(spark, MODEL_DIR, root)
-    try:
-        return clf.load_model(spark, path)
-    except Exception:
+    """The classifier trained on this data folder; trained and saved first when there is none."""
+    path = latest_run(spark, model_path(spark, data_dir, root))
+    if path is None:
         segment_classifier_training(spark, data_dir, root)
-        return clf.load_model(spark, path)
+        path = latest_run(spark, model_path(spark, data_dir, root))
+    return clf.load_model(spark, path)
 
 
 def feature_importance(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -258,13 +264,13 @@ def prospect_segment_scoring(spark: SparkSession, data_dir: str,
     scored = score_rows(fit, meta, expanded, "prospect_id")
     path = table_path(spark, "scored_prospects", root)
     refresh_table(scored, path)
-    return spark.read.parquet(path)
+    return read_latest(spark, path)
 
 
 def _anomaly_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     features = customer_features_of(spark, data_dir)
     scaled, _ = feat.standardize(features, feat.ANOMALY_FEATURES)
-    return features, scaled.persist()
+    return features, written(scaled, "scaled-features")
 
 
 def isolation_forest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,7 +309,7 @@ def customer_anomaly_run(spark: SparkSession, data_dir: str, root: str | None =
     features, votes = detect_customers(spark, data_dir)
     path = table_path(spark, "customer_anomalies", root)
     refresh_table(features.join(votes, "customer_id"), path)
-    written = spark.read.parquet(path)
+    written = read_latest(spark, path)
     scored = written.withColumn("score", F.col("anomaly_score_iso_forest"))
     refresh_table(dv.high_risk_customers(scored), table_path(spark, "high_risk_customers", root))
     return written.select("customer_id", "anomaly_iso_forest", "anomaly_svm", "anomaly_elliptic",
@@ -332,7 +338,7 @@ def transaction_fraud_run(spark: SparkSession, data_dir: str, root: str | None =
     scored = score_transactions(merged_payments(spark, data_dir))
     path = table_path(spark, "scored_transactions", root)
     refresh_table(scored, path)
-    written = spark.read.parquet(path)
+    written = read_latest(spark, path)
     refresh_table(dv.top_suspicious_transactions(written, 50),
                   table_path(spark, "suspicious_transactions", root))
     return written.select("payment_id", "customer_id", "fraud_score", "fraud_prediction",

@@ -91,7 +91,9 @@ def payment_report_export(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def monthly_payment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.monthly_payment_trend(details_from_staging(spark, data_dir))
+    dw = cleansed(spark, data_dir)
+    once = dw["dw_customers"].dropDuplicates(["customer_id_norm"])  # so that each payment counts once
+    return kpis.monthly_payment_trend(kpis.payment_details(once, dw["dw_orders"], dw["dw_payments"]))
 
 
 def currency_totals(spark: SparkSession, data_dir: str) -> DataFrame:

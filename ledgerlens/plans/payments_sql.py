@@ -293,11 +293,15 @@ FROM q GROUP BY quartile
 """
 
 MONTHLY_PAYMENT_TREND_SQL = _CLEAN_CTE + f"""
+, once AS (SELECT p.payment_id_clean AS payment_id, p.payment_date_clean AS payment_date, p.amount_num AS paid_amount,
+    o.customer_id_norm AS customer_id, date_diff('day', o.order_date_clean, p.payment_date_clean) AS delay_days
+  FROM dw_payments p JOIN dw_orders o ON o.order_id_clean = CAST(p.order_id_norm AS VARCHAR)
+  WHERE o.customer_id_norm IN (SELECT customer_id_norm FROM dw_customers WHERE customer_id_norm IS NOT NULL))
 , g AS (SELECT CAST(date_trunc('month', payment_date) AS DATE) AS month, count(payment_id) AS payments,
     CAST(sum(paid_amount) AS DECIMAL(38, 4)) AS paid, count(DISTINCT customer_id) AS paying_customers,
     sum(delay_days) AS dsum, count(delay_days) AS dn,
     count(*) FILTER (WHERE delay_days > 30) AS late
-  FROM d WHERE payment_date IS NOT NULL GROUP BY 1)
+  FROM once WHERE payment_date IS NOT NULL GROUP BY 1)
 SELECT month, CAST(payments AS BIGINT) AS payments, paid, CAST(paying_customers AS BIGINT) AS paying_customers,
   CASE WHEN dn > 0 THEN CAST({_half_up('dsum', 'dn', 1)} AS DECIMAL(10, 1)) END AS avg_delay,
   CASE WHEN dn > 0 THEN CAST({_half_up('100 * late', 'dn', 2)} AS DECIMAL(10, 2)) END AS late_pct

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import features as feat
 from ledgerlens.runtime import read_table, table_path
 from ledgerlens.sources.exports import read_clean_export
-from ledgerlens.sources.sinks import refresh_table
+from ledgerlens.sources.sinks import read_latest, refresh_table
 
 EXPORTS = {"customers": "export_customers", "orders": "export_orders",
            "payments": "export_payments"}
@@ -39,7 +39,7 @@ def merged_payments_build(spark: SparkSession, data_dir: str, root: str | None =
     merged = feat.merge_payments(kept["customers"], kept["orders"], kept["payments"])
     merged_path = table_path(spark, "merged_payments", root)
     refresh_table(merged, merged_path)
-    written = spark.read.parquet(merged_path)
+    written = read_latest(spark, merged_path)
     refresh_table(kept["customers"], table_path(spark, "customers_with_id", root))
     refresh_table(feat.customer_coverage(kept["customers"], written),
                   table_path(spark, "customer_summary", root))
@@ -68,7 +68,7 @@ def customer_features(spark: SparkSession, data_dir: str, root: str | None = Non
     """Write the per-customer feature table and return it as written."""
     path = table_path(spark, "customer_features", root)
     refresh_table(customer_features_of(spark, data_dir), path)
-    return spark.read.parquet(path)
+    return read_latest(spark, path)
 
 
 def standardize_features(spark: SparkSession, data_dir: str,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import quality_reports as qr
 from ledgerlens.operators import validation
 from ledgerlens.runtime import table_path
-from ledgerlens.sources.sinks import export_csv, refresh_table
+from ledgerlens.sources.sinks import export_csv, read_latest, refresh_table
 from ledgerlens.sources.staging import read_staging
 
 LOG_TABLE = "consistency_log"
@@ -84,7 +84,7 @@ def consistency_log_run(spark: SparkSession, data_dir: str, run_ts: dt.datetime
 
 
 def read_log(spark: SparkSession, root: str | None = None) -> DataFrame:
-    log = spark.read.parquet(table_path(spark, LOG_TABLE, root))
+    log = read_latest(spark, table_path(spark, LOG_TABLE, root))
     return log.select(*validation.LOG_HEAD, *validation.LOG_FLAGS)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleansing
 from ledgerlens.runtime import table_path
-from ledgerlens.sources.sinks import refresh_table
+from ledgerlens.sources.sinks import read_latest, refresh_table
 from ledgerlens.sources.staging import STAGING_COLUMNS, read_staging
 
 DW_TABLES = ("dw_customers", "dw_orders", "dw_payments")
@@ -50,7 +50,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, root: str | None = Non
         path = table_path(spark, name, root)
         written = refresh_table(df, path)
         key = cleansing.DW_KEYS[name]
-        back = spark.read.parquet(path).agg(
+        back = read_latest(spark, path).agg(
             F.count(F.lit(1)).alias("rows_written"),
             F.sum("dq_score").cast("bigint").alias("dq_score_sum"),
             F.count_if(F.col(key).isNull()).alias("null_keys"))
@@ -63,7 +63,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, root: str | None = Non
 
 
 def read_warehouse(spark: SparkSession, root: str | None = None) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(table_path(spark, name, root)) for name in DW_TABLES}
+    return {name: read_latest(spark, table_path(spark, name, root)) for name in DW_TABLES}
 
 
 def reconcile_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,15 @@
 
 Jobs that write tables resolve one warehouse folder per session: the
 ``spark.ledgerlens.warehouse.dir`` setting if present, else a ``ledgerlens`` folder
-under Spark's own ``spark.sql.warehouse.dir``.  Lineage is cut with
-``DataFrame.checkpoint`` in the folder named by ``spark.checkpoint.dir``; a
-checkpoint folder is only chosen here when the session has none.
+under Spark's own ``spark.sql.warehouse.dir``.  Rows that several steps must see alike are written once
+to the folder named by ``spark.checkpoint.dir``; a checkpoint folder is only chosen here
+when the session has none.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -43,10 +44,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and drop its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new path for files of one run, below the session's checkpoint folder."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+    return posixpath.join(base.rstrip("/"), f"{name}-{uuid.uuid4().hex}")
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back."""
+    spark = df.sparkSession
+    path = shared_folder(spark, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,33 +1,74 @@
 """Table sinks.
 
-Tables are replaced whole (``overwrite``), never appended, so a job that is
-stopped midway and run again leaves exactly one full copy.  Each writer reads
-its output back and returns the row count that landed on storage.
+Each run writes a table to a new folder below the table's path.  The folder counts once
+Spark has marked it complete, and readers take the latest complete one, so a stopped run
+leaves the table as it was and frames that read an earlier run stay readable.  Folders
+of earlier runs are left for the owner of the warehouse to remove.
 """
 
 from __future__ import annotations
 
+import posixpath
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _folder(spark: SparkSession, path: str):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
+def latest_run(spark: SparkSession, path: str) -> str | None:
+    """Folder of the latest complete run of the table at ``path``; None when there is none."""
+    store, folder = _folder(spark, path)
+    if not store.exists(folder):
+        return None
+    names = sorted((f.getPath().getName() for f in store.listStatus(folder) if f.isDirectory()), reverse=True)
+    return next((run for n in names if n.startswith("run-")
+                 and store.exists(_folder(spark, posixpath.join(run := posixpath.join(path, n), "_SUCCESS"))[1])), None)
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path`` as its latest complete run wrote it."""
+    run = latest_run(spark, path)
+    if run is None:
+        raise FileNotFoundError(f"no run has written {path}")
+    return spark.read.parquet(run)
+
+
+def new_run(path: str) -> str:
+    """Folder for a new run of the table at ``path``; later runs sort after earlier ones."""
+    return posixpath.join(path, f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
 def refresh_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Replace the Parquet table at ``path`` with ``df``; return the rows read back."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    """Make ``df`` the content of the Parquet table at ``path``; return the rows read back."""
+    spark = df.sparkSession
+    run = new_run(path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(run)
+    store, _ = _folder(spark, run)
+    if not any(f.isDirectory() or f.getPath().getName().startswith("part-") for f in store.listStatus(_folder(spark, run)[1])):
+        # Without rows a partitioned table has no files; one empty file keeps its columns.
+        df.limit(0).coalesce(1).write.mode("append").parquet(run)
+    return spark.read.schema(df.schema).parquet(run).count()
+
+
+#: Spaces, quotes and line breaks inside values come back as they were.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def export_csv(df: DataFrame, path: str) -> int:
     """Replace the header CSV folder at ``path`` with ``df``; return the rows read back."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return read_csv_export(df.sparkSession, path, df).count()
 
 
 def read_csv_export(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
     """Read a header CSV folder, with the schema of ``like`` when given."""
-    reader = spark.read.option("header", True)
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=True)
     if like is not None:
         reader = reader.schema(like.schema)
     return reader.csv(path)

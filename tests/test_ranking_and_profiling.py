@@ -95,3 +95,20 @@ def test_group_quantiles_match_percentile(spark):
     finally:
         stats.EXACT_PERCENTILE_LIMIT = old
     assert abs(big - stats.percentile_of(df, "v", 0.37)) < 1e-9
+
+
+def test_rank_is_exact_on_many_rows_with_other_columns_and_without_exchange_reuse(spark):
+    from ledgerlens.operators.ranking import global_rank, group_quantiles
+    rows = spark.range(400_000).select("id", F.xxhash64("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("other"))
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            ranked = global_rank(rows, [F.col("k")])
+            facts = ranked.agg(F.countDistinct("rank"), F.min("rank"), F.max("rank")).first()
+            assert tuple(facts) == (400_000, 1, 400_000)
+            later = ranked.select("k", "rank").sample(0.001, 1).orderBy("k").collect()
+            assert [r.rank for r in later] == sorted(r.rank for r in later)
+            halves = group_quantiles(rows.select((F.col("id") % 2).alias("g"), "id"), ["g"], "id", [0.5], ["m"]).collect()
+            assert {r.g: r.m for r in halves} == {0: 199_999.0, 1: 200_000.0}
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import payments, profiling, quality, warehouse
 from ledgerlens.runtime import table_path
+from ledgerlens.sources.sinks import export_csv, latest_run, read_csv_export, read_latest, refresh_table
 
 
 def test_warehouse_refresh_is_rerunnable(spark, sf001, tmp_path):
@@ -17,7 +18,7 @@ def test_warehouse_refresh_is_rerunnable(spark, sf001, tmp_path):
     second = {r.table_name: r for r in warehouse.warehouse_refresh(spark, sf001, root).collect()}
     assert first == second
     for name, r in first.items():
-        assert spark.read.parquet(table_path(spark, name, root)).count() == r.rows_written
+        assert read_latest(spark, table_path(spark, name, root)).count() == r.rows_written
     assert first["dw_customers"].rows_written == spark.read.parquet(
         os.path.join(sf001, "st_customers.parquet")).count()
 
@@ -30,7 +31,7 @@ def test_consistency_log_ids_and_partitions(spark, sf001, tmp_path):
     b = quality.consistency_log_run(spark, sf001, dt.datetime(2024, 2, 1), root)
     assert {r.log_id for r in b.select("log_id").collect()} == ids_a
     assert b.where(F.col("check_timestamp") != F.lit(dt.datetime(2024, 2, 1))).count() == 0
-    parts = sorted(os.listdir(table_path(spark, quality.LOG_TABLE, root)))
+    parts = sorted(os.listdir(latest_run(spark, table_path(spark, quality.LOG_TABLE, root))))
     assert [p for p in parts if p.startswith("source_table=")] == [
         "source_table=ST_CUSTOMERS", "source_table=ST_ORDERS", "source_table=ST_PAYMENTS"]
     counts = {r.source_table: r.logged_rows for r in quality.dq_run_counts(spark, sf001).collect()}
@@ -51,3 +52,21 @@ def test_profiling_run_writes_profile(spark, sf001, tmp_path):
     catalog = spark.read.parquet(os.path.join(sf001, "profile_catalog.parquet"))
     assert prof.count() == catalog.count()
     assert prof.where((F.col("percentage") < 0) | (F.col("percentage") > 1)).count() == 0
+
+
+def test_earlier_frames_stay_readable_and_empty_partitioned_tables_can_be_read(spark, tmp_path):
+    path = str(tmp_path / "table")
+    refresh_table(spark.range(5), path)
+    first = read_latest(spark, path)
+    refresh_table(spark.range(7), path)
+    assert (first.count(), read_latest(spark, path).count()) == (5, 7)
+    part = spark.createDataFrame([], "a int, b string")
+    assert refresh_table(part, path, ["b"]) == 0
+    assert read_latest(spark, path).columns == ["a", "b"]
+
+
+def test_csv_exports_keep_spaces_quotes_and_line_breaks(spark, tmp_path):
+    values = [" a ", 'say "x", y', "two\nlines", "back\\slash", "tab\t"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string").coalesce(1)
+    assert export_csv(df, str(tmp_path / "csv")) == len(values)
+    assert {r.v for r in read_csv_export(spark, str(tmp_path / "csv"), df).collect()} == set(values)
