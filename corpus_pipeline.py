@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import decontamination, near_duplicates, packing, passages, quality
-from ledgerlens.llm.scratch import written
 from ledgerlens.llm.tokens import tokenizer_path
-from ledgerlens.runtime import read_table
+from ledgerlens.runtime import read_table, written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -26,8 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.graph import components
-from ledgerlens.llm.scratch import Scratch, scratch, written
+from ledgerlens.llm.scratch import Scratch, scratch
 from ledgerlens.llm.words import hash_words, mixed, text_slices
+from ledgerlens.runtime import written
 
 WIDTH = 5
 SIMILARITY = 0.8

@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.scratch import Scratch, scratch, written
+from ledgerlens.llm.scratch import Scratch, scratch
 from ledgerlens.llm.words import hash_words, mixed, text_slices
+from ledgerlens.runtime import written
 
 SHINGLE, PASSAGE = 5, 50           # words
 SPAN = PASSAGE - SHINGLE + 1       # shingles in the shortest passage

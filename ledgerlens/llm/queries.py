@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import decontamination, near_duplicates, packing, passages, quality, repair, sharding, token_counts, warc
-from ledgerlens.llm.scratch import shared_folder, written
 from ledgerlens.llm.tokens import tokenizer_path
-from ledgerlens.runtime import read_table
+from ledgerlens.runtime import read_table, shared_folder, written
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
