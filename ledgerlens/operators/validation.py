@@ -46,7 +46,7 @@ PAYMENT_FLAGS = ["pay_missing_id", "pay_missing_order_id", "pay_missing_amount",
                  "pay_missing_payment_date", "pay_missing_method", "pay_invalid_order",
                  "pay_invalid_amount", "pay_negative_amount", "pay_amount_exceeds_order",
                  "pay_date_before_order", "pay_invalid_payment_date", "pay_invalid_method"]
-# Rules that are logged as columns but, by default, are never computed or counted.
+# Rules that are logged as columns but only computed and counted where a run asks for every rule.
 OPT_IN_FLAGS = ["ord_order_before_signup", "pay_duplicate_payment"]
 # Flags that are reported but do not add to total_issues or decide whether a row is logged.
 UNCOUNTED_FLAGS = {"pay_invalid_method"}
@@ -130,10 +130,10 @@ def validate_customers(st_customers: DataFrame) -> DataFrame:
     return _finish(flagged, "customer_id", CUSTOMER_FLAGS, severity, sample)
 
 
-def _parent_keys(parent: DataFrame, key: str) -> DataFrame:
+def _parent_keys(parent: DataFrame, key: str, *more: Column) -> DataFrame:
     """Distinct raw parent keys (partial aggregation collapses hot keys before the shuffle)."""
     return (parent.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_pk"))
-            .agg(F.lit(1).alias("_parent_found")))
+            .agg(F.lit(1).alias("_parent_found"), *more))
 
 
 def _severity(total: Column, rule: SeverityRule = ORDER_SEVERITY) -> Column:
@@ -143,7 +143,7 @@ def _severity(total: Column, rule: SeverityRule = ORDER_SEVERITY) -> Column:
 
 def order_flags(st_orders: DataFrame, st_customers: DataFrame) -> DataFrame:
     c = F.col
-    parents = _parent_keys(st_customers, "customer_id")
+    parents = _parent_keys(st_customers, "customer_id", F.min(iso_prefix(c("reg_date"))).alias("_first_reg"))
     joined = st_orders.join(parents, st_orders["customer_id"] == parents["_pk"], "left")
     num = numeric_reading(c("amount"))
     return joined.select(
@@ -159,16 +159,21 @@ def order_flags(st_orders: DataFrame, st_customers: DataFrame) -> DataFrame:
              ).alias("ord_negative_not_refund"),
         flag(not_in_domain(c("currency"), ALLOWED_CURRENCIES)).alias("ord_invalid_currency"),
         flag(invalid_date(c("order_date"))).alias("ord_invalid_order_date"),
+        flag(iso_prefix(c("order_date")) < c("_first_reg")).alias("ord_order_before_signup"),
     )
 
 
-def validate_orders(st_orders: DataFrame, st_customers: DataFrame) -> DataFrame:
-    """Raw order rows breaking any of ten rules, including orphans and unrefunded negatives."""
+def validate_orders(st_orders: DataFrame, st_customers: DataFrame, every_rule: bool = False) -> DataFrame:
+    """Raw order rows breaking any of ten rules, including orphans and unrefunded negatives.
+
+    ``every_rule`` also counts orders dated before their customer signed up.
+    """
     flagged = order_flags(st_orders, st_customers)
-    total = sum((F.col(f) for f in ORDER_FLAGS[1:]), F.col(ORDER_FLAGS[0]))
+    flags = ORDER_FLAGS + ["ord_order_before_signup"] * every_rule
+    total = sum((F.col(f) for f in flags[1:]), F.col(flags[0]))
     sample = raw_sample([("OrderID", "order_id"), ("CustID", "customer_id"), ("Amount", "amount"),
                          ("Currency", "currency")])
-    return _finish(flagged, "order_id", ORDER_FLAGS, _severity(total), sample)
+    return _finish(flagged, "order_id", flags, _severity(total), sample)
 
 
 def order_facts(st_orders: DataFrame) -> DataFrame:
@@ -208,14 +213,21 @@ def payment_flags(st_payments: DataFrame, st_orders: DataFrame) -> DataFrame:
     )
 
 
-def validate_payments(st_payments: DataFrame, st_orders: DataFrame) -> DataFrame:
-    """Raw payment rows breaking any of the eleven counted rules (method is shown, not counted)."""
-    flagged = payment_flags(st_payments, st_orders)
-    counted = [f for f in PAYMENT_FLAGS if f not in UNCOUNTED_FLAGS]
+def validate_payments(st_payments: DataFrame, st_orders: DataFrame, every_rule: bool = False) -> DataFrame:
+    """Raw payment rows breaking any of the eleven counted rules (method is shown, not counted).
+
+    ``every_rule`` also counts payments that share order, amount and date with another one.
+    """
+    flagged, flags = payment_flags(st_payments, st_orders), PAYMENT_FLAGS
+    if every_rule:
+        flags = PAYMENT_FLAGS + ["pay_duplicate_payment"]
+        flagged = flagged.join(_repeated_payments(st_payments), DUPLICATE_KEYS, "left").withColumn(
+            "pay_duplicate_payment", flag(F.col("group_rows").isNotNull()))
+    counted = [f for f in flags if f not in UNCOUNTED_FLAGS]
     total = sum((F.col(f) for f in counted[1:]), F.col(counted[0]))
     sample = raw_sample([("PaymentID", "payment_id"), ("OrderID", "order_id"), ("Amount", "amount"),
                          ("Method", "method")])
-    return _finish(flagged, "payment_id", PAYMENT_FLAGS, _severity(total), sample)
+    return _finish(flagged, "payment_id", flags, _severity(total), sample)
 
 
 def flag_order_before_signup(st_orders: DataFrame, st_customers: DataFrame) -> DataFrame:
@@ -231,19 +243,23 @@ def flag_order_before_signup(st_orders: DataFrame, st_customers: DataFrame) -> D
         "record_id", "customer_id", "order_date_prefix", "first_reg_prefix")
 
 
+DUPLICATE_KEYS = ["order_id", "amount", "payment_date"]
+
+
+def _repeated_payments(st_payments: DataFrame) -> DataFrame:
+    """Order, amount and date shared by several payments, with their number."""
+    complete = st_payments.where(" and ".join(f"{k} is not null" for k in DUPLICATE_KEYS))
+    return complete.groupBy(*DUPLICATE_KEYS).agg(F.count(F.lit(1)).alias("group_rows")).where("group_rows > 1")
+
+
 def flag_duplicate_payments(st_payments: DataFrame) -> DataFrame:
     """Payments sharing raw (order id, amount, date) with at least one other row.
 
     The group sizes are counted with a partially aggregated ``groupBy`` and
     joined back, so a hot triple does not pull its rows into one window task.
     """
-    keys = ["order_id", "amount", "payment_date"]
-    complete = st_payments.where(F.col("order_id").isNotNull() & F.col("amount").isNotNull()
-                                 & F.col("payment_date").isNotNull())
-    groups = complete.groupBy(*keys).agg(F.count(F.lit(1)).alias("group_rows")).where(
-        F.col("group_rows") > 1)
-    return complete.join(groups, keys, "inner").select(
-        F.coalesce(F.col("payment_id"), F.lit("NULL_ID")).alias("record_id"), *keys, "group_rows")
+    return st_payments.join(_repeated_payments(st_payments), DUPLICATE_KEYS, "inner").select(
+        F.coalesce(F.col("payment_id"), F.lit("NULL_ID")).alias("record_id"), *DUPLICATE_KEYS, "group_rows")
 
 
 def consistency_log(customers_v: DataFrame, orders_v: DataFrame, payments_v: DataFrame,

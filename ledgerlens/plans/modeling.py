@@ -14,9 +14,10 @@ from ledgerlens.operators import detection_views as dv
 from ledgerlens.operators import features as feat
 from ledgerlens.operators.isolation_forest import isolation_forest
 from ledgerlens.operators.outliers import elliptic_envelope, one_class_svm
+from ledgerlens.operators.segments import label_segments
 from ledgerlens.plans.preparation import customer_features_of, merged_payments
 from ledgerlens.runtime import read_table, table_path, written
-from ledgerlens.sources.sinks import latest_run, new_run, read_latest, refresh_table
+from ledgerlens.sources.sinks import export_csv, latest_run, new_run, read_latest, refresh_table
 
 K = 4
 SEED = 42
@@ -345,5 +346,35 @@ def transaction_fraud_run(spark: SparkSession, data_dir: str, root: str | None =
                           "fraud_risk_score")
 
 
+def segment_risk_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Segments, anomalies and transaction fraud of the same exports in one report per customer.
+
+    Runs the three model jobs, joins what they wrote, and writes the report as CSV next to
+    its rates per segment and its totals.
+    """
+    customer_segmentation_run(spark, data_dir, root)
+    customer_anomaly_run(spark, data_dir, root)
+    transaction_fraud_run(spark, data_dir, root)
+    segments, anomalies, transactions = (
+        read_latest(spark, table_path(spark, name, root))
+        for name in ("customer_segments", "customer_anomalies", "scored_transactions"))
+    risk = dv.combined_customer_risk(segments, anomalies.withColumn("score", F.col("anomaly_score_iso_forest")), transactions)
+    details = segments.select("customer_id", "pca_1", "pca_2", "payment_delay_days_mean", "payment_id_count")
+    path = table_path(spark, "segment_risk", root)
+    refresh_table(risk.join(details, "customer_id").join(
+        label_segments(segments).select("customer_id", "segment_name"), "customer_id"), path)
+    combined = read_latest(spark, path)
+    refresh_table(dv.anomaly_rate_by_segment(combined), table_path(spark, "segment_anomaly_rates", root))
+    refresh_table(dv.combined_overview(combined), table_path(spark, "segment_risk_totals", root))
+    report = combined.select(
+        "customer_id", "segment", "segment_name", "pca_1", "pca_2", F.col("amount_sum").cast("double").alias("amount_sum"),
+        F.col("payment_delay_days_mean").cast("double").alias("payment_delay_days_mean"),
+        F.col("payment_id_count").cast("double").alias("payment_id_count"), "is_anomaly",
+        F.col("score").alias("anomaly_score_iso_forest"), F.col("avg_risk").alias("avg_fraud_risk")).orderBy(
+        F.col("anomaly_score_iso_forest").asc_nulls_last(), "customer_id")
+    export_csv(report, table_path(spark, "segment_risk_report", root))
+    return report
+
+
 def transaction_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return dv.transaction_risk_features(merged_payments(spark, data_dir))

@@ -51,7 +51,7 @@ def flag_duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_log(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None,
-              with_ids: bool = True) -> DataFrame:
+              with_ids: bool = True, every_rule: bool = False) -> DataFrame:
     """The consistency log of one run, computed lazily (not written).
 
     Reports do not need ``log_id``; ``with_ids=False`` leaves it NULL and
@@ -60,8 +60,8 @@ def build_log(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = N
     customers, orders, payments = _staging(spark, data_dir)
     log = validation.consistency_log(
         validation.validate_customers(customers),
-        validation.validate_orders(orders, customers),
-        validation.validate_payments(payments, orders),
+        validation.validate_orders(orders, customers, every_rule),
+        validation.validate_payments(payments, orders, every_rule),
         run_ts or _now())
     if with_ids:
         log = validation.with_log_ids(log)
@@ -76,13 +76,19 @@ def report_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consistency_log_run(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None,
-                        root: str | None = None) -> DataFrame:
+                        root: str | None = None, every_rule: bool = False) -> DataFrame:
     """Replace the consistency log, partitioned by source table, and return it as written."""
     path = table_path(spark, LOG_TABLE, root)
-    refresh_table(build_log(spark, data_dir, run_ts), path, partition_by=["source_table"])
+    refresh_table(build_log(spark, data_dir, run_ts, every_rule=every_rule), path, partition_by=["source_table"])
     return read_log(spark, root)
 
 
+def consistency_log_all_rules(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None,
+                              root: str | None = None) -> DataFrame:
+    """The consistency log with orders before signup and duplicate payments flagged and counted too."""
+    return consistency_log_run(spark, data_dir, run_ts, root, every_rule=True)
+
+
 def read_log(spark: SparkSession, root: str | None = None) -> DataFrame:
     log = read_latest(spark, table_path(spark, LOG_TABLE, root))
     return log.select(*validation.LOG_HEAD, *validation.LOG_FLAGS)

@@ -4,16 +4,22 @@ Columns are renamed to the staging names (``*_clean`` and ``*_norm`` lose the
 suffix, ``amount_num`` becomes ``amount``, ``payment_method_clean`` becomes
 ``method``).  Dates are ``dd-MON-yy``; numbers must be plain decimals.
 Anything else becomes NULL rather than failing the job.
+
+A data folder holds an export as a Parquet table or, where ``write_clean_export`` made
+it, as runs of CSV files with a header.
 """
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import export_date
 from ledgerlens.functions.text import MONEY_TYPE, blank_to_null
 from ledgerlens.runtime import read_table, spread
+from ledgerlens.sources.sinks import CSV_OPTIONS, latest_run, new_run, read_csv_export
 
 EXPORT_TABLES = ("export_customers", "export_orders", "export_payments")
 
@@ -81,4 +87,21 @@ def read_clean_export(spark: SparkSession, data_dir: str, table: str) -> DataFra
     """Read ``export_customers``, ``export_orders`` or ``export_payments``."""
     if table not in EXPORT_TABLES:
         raise ValueError(f"unknown export table {table!r}")
-    return conform_export(spread(read_table(spark, data_dir, table)))
+    run = latest_run(spark, posixpath.join(data_dir.rstrip("/"), table))
+    return conform_export(spread(read_csv_export(spark, run) if run else read_table(spark, data_dir, table)))
+
+
+def export_text(clean: DataFrame) -> DataFrame:
+    """Cleansed columns as export text; dates that two-digit years can't hold are left out."""
+    def text(name: str, type_: str) -> Column:
+        c = F.col(name)
+        if type_ != "date":
+            return c.cast("string")
+        return F.when(F.year(c).between(1969, 2068), F.upper(F.date_format(c, "dd-MMM-yy")))
+
+    return clean.select(*[text(name, type_).alias(name) for name, type_ in clean.dtypes])
+
+
+def write_clean_export(rows: DataFrame, folder: str, table: str) -> None:
+    """Make text ``rows`` the content of one export below ``folder``."""
+    rows.write.options(**CSV_OPTIONS).csv(new_run(posixpath.join(folder, table)))
