@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20  # text handled at once; one longer text is read in blocks of this size
+SLICE_BYTES = 1 << 20  # text handled at once; one longer text is read in blocks of this size
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
