@@ -14,6 +14,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 
+MARKS = ".,;:!?#%&*$"  # each run of them after a word is a piece of its own
 KNOWN_WORDS = 300_000  # words met before one Python worker forgets those not seen since the last time
 
 
@@ -40,7 +41,7 @@ class _Known(dict):
         self._space = tokenizer.pre_tokenizer.pre_tokenize_str(normal(" a"))[0][0][:-1]
         self._symbols = byte_symbols()
         self._newline = self.whole("\n")
-        self._marks = {m: self.whole(m) for m in (".", ",", ".,", ",.")}
+        self._marks: dict[str, bytes] = {}  # runs of up to three
 
     def whole(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -61,14 +62,16 @@ class _Known(dict):
         if (ids := self._older.get(word)) is not None:
             self[word] = ids
             return ids
-        core = word.rstrip(".,")
+        core = word.rstrip(MARKS)
         marks = word[len(core):]
         letters = core.removeprefix("\n")
         if self._lowers:
             letters = letters.lower() if letters.isascii() else letters if letters.islower() and is_normalized("NFC", letters) else ""
-        if not letters.isalpha() or marks and marks not in self._marks:
+        if not letters.isalpha() or len(marks) > 3:
             ids = self.whole(word if word[:1] == "\n" else " " + word)
         elif marks:
+            if marks not in self._marks:
+                self._marks[marks] = self.whole(marks)
             ids = self[core] + self._marks[marks]
         elif word[0] == "\n":
             ids = self._newline + self._letters(letters, "")
