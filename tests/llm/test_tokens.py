@@ -19,6 +19,7 @@ DOCS = "doc_id long, text string, n_tokens string, ids int"  # with names that t
 def odd_texts(n: int = 3000) -> list[str]:
     rng = random.Random(5)
     fixed = ["", " ", "\n", "a\n\n", "a \n b", "don't we'll", "x<|endoftext|> y", "a\tb", "é́ İ ΣΑΣ", "!\x1c! a", "1234 5,6", "a" * 300]
+    fixed += [f"a {w}{m} b\n{w}{m} {w}" for w in ("word", "Über", "don't", "a1", "x́", "") for m in (",###", "?!", "***", "&&&&", "'s.", "<|endoftext|>!")]
     letters = " \n\ta1é,.'s<|>thein"
     return fixed + ["".join(rng.choice(letters) for _ in range(rng.randint(0, 30))) for _ in range(n)]
 
