@@ -11,6 +11,11 @@ Each window is compared with one leader of its group, never with all others, and
 verified on the shingles around the pivot: of 46 in a row in either text, 41 must occur
 in the other, as for a similarity of 0.8.
 
+A leader may have no more than a common phrase of the passage.  Groups with windows that
+don't match their leader are therefore split: by every stretch of 46 shingles around the
+pivot, so that all who share an exact passage meet in a group of their own, and by every
+single shingle there, for passages with changed words.  Each part has its own leader.
+
 Repeats inside one document don't count.  Null texts count as empty, and texts of fewer
 than 50 words share nothing.  Rows with the same identifier and text are one document.
 """
@@ -35,6 +40,9 @@ SIDE = SPAN // 2
 SHARED = 41                        # of SPAN shingles, for a similarity of 0.8
 HASHES = 2
 _PLACE = np.uint64((1 << 24) - 1)  # low bits of a hash that give way to its place
+_BASE = 0x9E3779B97F4A7C15
+_UP = np.array([pow(_BASE, i, 1 << 64) for i in range(2 * SPAN - 1)], np.uint64)
+_DOWN = np.array([pow(_BASE, -i, 1 << 64) for i in range(SPAN)], np.uint64)
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,14 +124,62 @@ def _shared_pivots(rows: DataFrame, s: Scratch) -> DataFrame:
                                                   pa.array(pivot.astype(np.int32))], ["key", "row", "p"])
 
     windows = rows.select("row", "text").mapInArrow(keys, "key long, row long, p int")
+    return s.keep(_led(windows, _leaders(windows)))
+
+
+def _leaders(windows: DataFrame) -> DataFrame:
     leaders = windows.groupBy("key").agg(F.min("row").alias("lead"), F.max("row").alias("other"), F.min(F.struct("row", "p")).alias("at"))
-    leaders = leaders.where("lead <> other").select("key", "lead", F.col("at.p").alias("q"))
-    return s.keep(windows.join(leaders, "key").where("row <> lead").groupBy("row", "lead").agg(
-        F.collect_set(F.struct("p", "q")).alias("pivots")))
+    return leaders.where("lead <> other").select("key", "lead", F.col("at.p").alias("q"))
+
+
+def _led(windows: DataFrame, leaders: DataFrame) -> DataFrame:
+    return windows.join(leaders, "key").where("row <> lead").groupBy("row", "lead").agg(
+        F.collect_set(F.struct("p", "q")).alias("pivots"))
+
+
+def split_keys(a: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys of the stretches and shingles around pivots of a text, and a pivot for each.
+
+    A pivot stands for all places of its shingle.
+    """
+    places = np.flatnonzero(np.isin(a, a[pivots]))
+    keys, at = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for k in range(0, len(places), 4096):
+        p = places[k:k + 4096, None]
+        x = p + np.arange(-SPAN + 1, SPAN)
+        inside = (x >= 0) & (x < len(a))
+        values = a[np.clip(x, 0, len(a) - 1)].astype(np.uint64)
+        sums = np.cumsum(np.pad(mixed(values) * _UP, ((0, 0), (1, 0))), 1, np.uint64)
+        stretches = mixed((sums[:, SPAN:] - sums[:, :-SPAN]) * _DOWN, 1)
+        single = mixed(values ^ (a[p].astype(np.uint64) << np.uint64(32)), 2)
+        new = np.concatenate([stretches, single], 1)
+        has = np.concatenate([inside[:, :SPAN] & inside[:, SPAN - 1:], inside & (values != a[p])], 1)
+        keys, first = np.unique(np.concatenate([keys, new[has]]), return_index=True)
+        at = np.concatenate([at, np.broadcast_to(p, new.shape)[has]])[first]
+    return keys, at
+
+
+def _split(pairs: DataFrame, compared: DataFrame, known: DataFrame, s: Scratch) -> DataFrame:
+    """Pairs like those of ``_shared_pivots`` from the parts of groups in which a window failed."""
+    failed = compared.where("begin is null").select("lead", "q").distinct()
+    members = pairs.select("row", "lead", F.explode("pivots").alias("at")).select("row", "lead", "at.p", "at.q").join(failed, ["lead", "q"])
+    wanted = members.select("row", "p").union(failed.select("lead", "q")).groupBy("row").agg(F.collect_set("p").alias("ps"))
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                key, p = split_keys(np.frombuffer(batch.column(1)[i].as_py(), np.uint32), batch.column(2)[i].values.to_numpy())
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(np.full(len(key), batch.column(0)[i].as_py())),
+                                                  pa.array(p.astype(np.int32))], ["key", "row", "p"])
+
+    parts = s.keep(known.join(wanted, "row").select("row", "s", "ps").mapInArrow(keys, "key long, row long, p int"))
+    return s.keep(_led(parts, _leaders(parts)).join(pairs.withColumnRenamed("pivots", "before"), ["row", "lead"], "left").select(
+        "row", "lead", F.array_except("pivots", F.coalesce("before", F.array().cast(pairs.schema["pivots"].dataType))).alias("pivots")).where(
+        F.size("pivots") > 0))
 
 
-def _verified(a: np.ndarray, b: np.ndarray, pivots: np.ndarray) -> list[tuple[int, int]]:
-    """Word ranges of ``a`` in passages around pivots that ``b`` has too."""
+def _verified(a: np.ndarray, b: np.ndarray, pivots: np.ndarray) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Word ranges of ``a`` in passages around pivots that ``b`` has too, and the pivots without one."""
     p, q = pivots[:, :1], pivots[:, 1:]
     around = np.arange(-SPAN + 1, SPAN)
     x, y = p + around, q + around
@@ -143,10 +199,11 @@ def _verified(a: np.ndarray, b: np.ndarray, pivots: np.ndarray) -> list[tuple[in
         good[i] = whole[i] & (in_span(both).min(0) >= SHARED)
     row, start = np.nonzero(good)
     begins = np.unique(p[row, 0] - SPAN + 1 + start)
+    failed = pivots[~good.any(1)]
     if not len(begins):
-        return []
+        return [], failed
     cuts = np.flatnonzero(np.diff(begins) > PASSAGE)
-    return list(zip(begins[np.append(0, cuts + 1)].tolist(), (begins[np.append(cuts, -1)] + PASSAGE).tolist()))
+    return list(zip(begins[np.append(0, cuts + 1)].tolist(), (begins[np.append(cuts, -1)] + PASSAGE).tolist())), failed
 
 
 def _repeats(rows: DataFrame, s: Scratch) -> DataFrame:
@@ -163,6 +220,13 @@ def _repeats(rows: DataFrame, s: Scratch) -> DataFrame:
                     [small[i:j].tobytes() for i, j in zip(first, first[1:])], pa.binary())], ["row", "id", "s"])
 
     known = s.keep(rows.join(involved, "row").mapInArrow(hashed, "row long, id long, s binary").dropDuplicates(["row"]))
+    compared = s.keep(_compared(pairs, known))
+    again = _compared(_split(pairs, compared, known, s), known)
+    return compared.union(again).where("begin is not null").select("row", "id", "lead_id", "begin", "end")
+
+
+def _compared(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """Word ranges that pairs share; a row without a range for each leader's pivot ``q`` that a window failed against."""
     joined = pairs.join(known.select("row", "id", F.col("s").alias("a")), "row").join(
         known.select(F.col("row").alias("lead"), F.col("id").alias("lead_id"), F.col("s").alias("b")), "lead")
 
@@ -170,15 +234,17 @@ def _repeats(rows: DataFrame, s: Scratch) -> DataFrame:
         for batch in batches:
             out = []
             for i in range(batch.num_rows):
-                row, who, lead, a, b, pivots = (batch.column(c)[i] for c in range(6))
+                row, who, lead, lead_id, a, b, pivots = (batch.column(c)[i] for c in range(7))
                 pq = np.stack([pivots.values.field(0).to_numpy(), pivots.values.field(1).to_numpy()], 1).astype(np.int64)
-                spans = _verified(np.frombuffer(a.as_py(), np.uint32), np.frombuffer(b.as_py(), np.uint32), pq)
-                out += [(row.as_py(), who.as_py(), lead.as_py(), *span) for span in spans]
+                spans, failed = _verified(np.frombuffer(a.as_py(), np.uint32), np.frombuffer(b.as_py(), np.uint32), pq)
+                pair = row.as_py(), who.as_py(), lead.as_py(), lead_id.as_py()
+                out += [(*pair, None, *span) for span in spans] + [(*pair, q, None, None) for q in np.unique(failed[:, 1]).tolist()]
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["row", "id", "lead_id", "begin", "end"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if k == 4 else pa.int64()) for k, c in enumerate(zip(*out))],
+                                                 ["row", "id", "lead", "lead_id", "q", "begin", "end"])
 
-    return joined.select("row", "id", "lead_id", "a", "b", "pivots").mapInArrow(
-        verify, "row long, id long, lead_id long, begin long, end long")
+    return joined.select("row", "id", "lead", "lead_id", "a", "b", "pivots").mapInArrow(
+        verify, "row long, id long, lead long, lead_id long, q int, begin long, end long")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

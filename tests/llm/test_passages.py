@@ -59,6 +59,18 @@ def test_passages_of_fifty_words_are_found_and_nothing_else(spark):
         assert len(of_passage - linked) == 1, k  # all but the one that leads
 
 
+def test_passages_around_a_common_phrase_are_found(spark):
+    rng = random.Random(12)
+    plain = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    phrase, rows = plain(40), []
+    for i in range(300):
+        passage = plain(5) + phrase + plain(5)
+        rows += [(2 * i + k, " ".join(plain(60) + passage + plain(60))) for k in range(2 if i < 60 else 1)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    linked = {frozenset((r.doc_id, r.first_doc_id)) for r in found}
+    assert linked == {frozenset((2 * i, 2 * i + 1)) for i in range(60)}
+
+
 def test_cut_texts_keep_each_passage_once(spark):
     rows, holds = shared_rows()
     df = spark.createDataFrame(rows, "doc_id long, text string, row int")
