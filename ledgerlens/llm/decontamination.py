@@ -3,10 +3,11 @@
 Texts are sequences of words.  The CGK embedding walks along a sequence: it writes down
 the current word at each step and moves on if a random bit of word and step says so.
 After an edit two walks soon fall into step again, so few places of the outputs differ.
-Each band samples some places of the outputs for items and for the windows that begin at
-every word of every text; windows that agree with an item on a whole band are verified
-by their edit distance in words.  Items are grouped by length, and places are sampled
-over the length of the group, so short and long items are searched alike.
+Each band samples some places of the outputs for stretches of items, which begin at every
+third word, and for the windows that begin at every word of every text.  A long item has
+many stretches, and one with no more than its share of edits is enough to find it.
+Windows that agree with a stretch on a whole band are verified by the edit distance of
+the whole item in words, if enough of the words around are the item's at all.
 
 Items of fewer than ``LEAST_WORDS`` words say too little to be searched for and are left
 out, as are null ones.  Null and empty texts match nothing.  Repeated rows match alike.
@@ -27,7 +28,10 @@ from ledgerlens.llm.words import hash_words, mixed, text_slices
 
 LEAST_WORDS = 8
 EDITS = 0.2           # edited words, as a share of the item's
-BANDS, SAMPLES = 8, 4  # with a sixth of the places changed, a band agrees half of the time
+BANDS, SAMPLES = 32, 4  # find 99 % of 10-word items with a fifth of the words edited, and more of longer ones
+STEPS = 16            # of a walk, about two for each word
+APART = 3             # words between the beginnings of an item's stretches
+_LOW = np.uint64((1 << 18) - 1)
 ITEMS_AT_ONCE = 10_000  # a larger benchmark is searched in blocks of about this size
 
 
@@ -36,9 +40,9 @@ class Band(NamedTuple):
 
     seed: int
     places: list[int]
-    known: list[np.ndarray]     # for each place, which low 16 bits items have there
+    known: list[np.ndarray]     # for each place, which low bits stretches have there
     values: np.ndarray          # of whole bands, sorted
-    items: np.ndarray
+    stretches: np.ndarray
 
 
 def _sampled(words: np.ndarray, at: np.ndarray, seed: int, places: list[int], last: np.ndarray | None = None,
@@ -58,7 +62,7 @@ def _sampled(words: np.ndarray, at: np.ndarray, seed: int, places: list[int], la
         step = place
         value = value + words[at]
         if known:
-            stays = np.flatnonzero(known[k][value & np.uint64(0xFFFF)])
+            stays = np.flatnonzero(known[k][value & _LOW])
             at, value, starts = at[stays], value[stays], starts[stays]
         elif k == len(places) - 1:
             break
@@ -79,22 +83,43 @@ class Index:
         sizes = np.array([len(w) for w in self.items], int)
         flat = np.concatenate(self.items) if self.items else np.zeros(0, np.uint64)
         begins = np.cumsum(sizes) - sizes
-        least = LEAST_WORDS
-        while (sizes >= least).any():
-            group = np.flatnonzero((sizes >= least) & (sizes < 2 * least))
-            for band in range(BANDS if len(group) else 0):
-                rng = np.random.default_rng([least, band])
-                stretch = 3 * least // 2 // SAMPLES  # a walk takes about two steps for each word
-                places = [k * stretch + int(rng.integers(stretch)) for k in range(SAMPLES)]
-                seed, known = 1000 * band + least, []
-                for k in range(SAMPLES):
-                    _, value = _sampled(flat, begins[group], seed, places[:k + 1], begins[group] + sizes[group] - 1)
-                    known.append(np.zeros(1 << 16, bool))
-                    known[-1][value & np.uint64(0xFFFF)] = True
-                value = mixed(value)
-                order = np.argsort(value)
-                self.bands.append(Band(seed, places, known, value[order], group[order]))
-            least *= 2
+        counts = np.maximum(sizes - STEPS // 2, 0) // APART + 1
+        self.item = np.repeat(np.arange(len(sizes)), counts)  # of each stretch, and the words before it
+        self.before = APART * (np.arange(len(self.item)) - np.repeat(np.cumsum(counts) - counts, counts))
+        self.sizes, self.flat, self.begins = sizes, flat, begins
+        self.held = np.zeros(1 << 24, bool)  # low bits of every item with each of its words
+        self.held[_pair(np.repeat(np.arange(len(sizes)), sizes), flat)] = True
+        at, last = begins[self.item] + self.before, (begins + sizes - 1)[self.item]
+        for band in range(BANDS if len(sizes) else 0):
+            rng = np.random.default_rng(band)
+            part = STEPS // SAMPLES
+            places = [k * part + int(rng.integers(part)) for k in range(SAMPLES)]
+            known = []
+            for k in range(SAMPLES):
+                _, value = _sampled(flat, at, 1000 * band, places[:k + 1], last)
+                known.append(np.zeros(int(_LOW) + 1, bool))
+                known[-1][value & _LOW] = True
+            value = mixed(value)
+            order = np.argsort(value)
+            self.bands.append(Band(1000 * band, places, known, value[order], order))
+
+    def _likely(self, at: np.ndarray, stretch: np.ndarray, words: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+        """Whether enough words around are the item's; a match within the allowed edits always has them."""
+        item, likely = self.item[stretch], np.zeros(len(at), bool)
+        allowed = (EDITS * self.sizes[item]).astype(int)
+        begin = np.maximum(at - self.before[stretch] - allowed, lo[at])
+        end = np.minimum(at - self.before[stretch] + self.sizes[item] + allowed, hi[at] + 1)
+        order = np.argsort(end - begin, kind="stable")
+        k = 0
+        while k < len(order):
+            n = max(1, (1 << 20) // int((end - begin)[order[min(k + 4095, len(order) - 1)]]))
+            some = order[k:k + min(n, 4096)]
+            x = begin[some, None] + np.arange(int((end - begin)[some].max()))
+            inside = x < end[some, None]
+            hits = self.held[_pair(item[some, None], words[np.minimum(x, len(words) - 1)])] & inside
+            likely[some] = hits.sum(1) >= (self.sizes[item] - allowed)[some]
+            k += len(some)
+        return likely
 
     def find(self, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
         """Text number, item number, first byte, byte after the last, edits of each match."""
@@ -102,35 +127,73 @@ class Index:
         of = np.repeat(np.arange(len(first) - 1), np.diff(first))
         starts, ends = np.arange(len(words)), first[1:][of] - 1
         longer = np.append(words, np.zeros(max((b.places[-1] for b in self.bands), default=0), np.uint64))
-        pairs = set()
+        found = [np.zeros(0, np.int64)]
         for band in self.bands:
             at, value = _sampled(longer, starts, band.seed, band.places, known=band.known)
             lo, hi = np.searchsorted(band.values, value, "left"), np.searchsorted(band.values, value, "right")
-            for s, a, b in zip(at[lo < hi].tolist(), lo[lo < hi], hi[lo < hi]):
-                pairs.update((s, i) for i in band.items[a:b].tolist())
+            counts = hi - lo
+            nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            found.append(np.unique(np.repeat(at, counts) * len(self.item) + band.stretches[np.repeat(lo, counts) + nth]))
+        pairs = np.unique(np.concatenate(found))
+        at, stretch = pairs // max(len(self.item), 1), pairs % max(len(self.item), 1)
+        likely = self._likely(at, stretch, words, first[:-1][of], ends)
+        at, stretch = at[likely], stretch[likely]
+        item, before = self.item[stretch], self.before[stretch]
+        allowed = (EDITS * self.sizes[item]).astype(int)
+        rest = self.sizes[item] - before
+        edits, size = edit_distances(self.flat, self.begins[item] + before, rest, words, at, np.minimum(ends[at] + 1 - at, rest + allowed))
+        close = edits <= allowed
+        at, item, before, allowed, edits, size = (x[close] for x in (at, item, before, allowed, edits, size))
+        # What lies before the stretch is compared backwards.
+        more, ahead = edit_distances(self.flat, self.begins[item] + before - 1, before, words, at - 1,
+                                     np.minimum(at - first[:-1][of[at]], before + allowed), -1)
+        close = edits + more <= allowed
         best: dict[tuple[int, int], tuple[int, int, int, int, int]] = {}
-        for s, i in sorted(pairs):
-            allowed = int(EDITS * len(self.items[i]))
-            edits, size = edit_distance(self.items[i], words[s:min(int(ends[s]) + 1, s + len(self.items[i]) + allowed)])
-            if edits <= allowed:
-                row = int(of[s])
-                match = row, i, int(begin[s]), int(end[s + size - 1]), edits
-                if (row, i) not in best or edits < best[row, i][-1]:
-                    best[row, i] = match
+        for i, s, e, n in zip(*(x[close].tolist() for x in (item, at - ahead, at + size - 1, edits + more))):
+            row = int(of[s])
+            if (row, i) not in best or n < best[row, i][-1]:
+                best[row, i] = row, i, int(begin[s]), int(end[e]), n
         return list(best.values())
 
 
+def _pair(item: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """A place among 2**24 for an item and a word."""
+    return (word + item.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(40)
+
+
+def edit_distances(items: np.ndarray, item_at: np.ndarray, item_size: np.ndarray, words: np.ndarray, text_at: np.ndarray,
+                   text_size: np.ndarray, step: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair the least edits that turn the item's words into a beginning of the text's, and that beginning's length.
+
+    Words are read from the given places on, backwards for a ``step`` of -1.
+    """
+    edits, sizes = np.zeros(len(item_at), np.int64), np.zeros(len(item_at), np.int64)
+    order = np.argsort(-item_size, kind="stable")
+    k = 0
+    while k < len(order):
+        some = order[k:k + max(1, (1 << 17) // (2 * int(item_size[order[k]]) + 1))]
+        k += len(some)
+        along = np.arange(int(text_size[some].max()) + 1, dtype=np.int32)
+        text = words[np.clip(text_at[some, None] + step * along[:-1], 0, len(words) - 1)]
+        row = np.tile(along, (len(some), 1))
+        for i in range(int(item_size[some[0]])):
+            n = int(np.searchsorted(-item_size[some], -i, "left"))  # items with a word here
+            word = items[item_at[some[:n]] + step * i]
+            new = np.empty_like(row[:n])
+            new[:, 0] = i + 1
+            new[:, 1:] = np.minimum(row[:n, 1:] + 1, row[:n, :-1] + (text[:n] != word[:, None]))
+            row[:n] = np.minimum.accumulate(new - along, 1) + along
+        row[along > text_size[some, None]] = np.iinfo(np.int32).max
+        sizes[some] = row.argmin(1)
+        edits[some] = row.min(1)
+    return edits, sizes
+
+
 def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
-    """The least edits that turn ``item`` into a beginning of ``text``, and that beginning's length."""
-    along = np.arange(len(text) + 1)
-    row = along.copy()
-    for i, word in enumerate(item):
-        new = np.empty_like(row)
-        new[0] = i + 1
-        new[1:] = np.minimum(row[1:] + 1, row[:-1] + (text != word))
-        row = np.minimum.accumulate(new - along) + along
-    size = int(np.argmin(row))
-    return int(row[size]), size
+    """``edit_distances`` of one pair."""
+    zero = np.zeros(1, np.int64)
+    edits, size = edit_distances(item, zero, zero + len(item), text, zero, zero + len(text))
+    return int(edits[0]), int(size[0])
 
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[Index]:

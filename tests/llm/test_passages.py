@@ -121,6 +121,22 @@ def test_leaks_reach_target_recall_and_clean_documents_stay(spark):
     assert dc.find_leaks(df.limit(0), benchmark).count() == dc.find_leaks(df.limit(5), benchmark.limit(0)).count() == 0
 
 
+def test_items_of_every_length_are_found_at_the_edit_limit():
+    rng = random.Random(3)
+    plain = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    for size in (8, 10, 15, 31, 45, 63, 90, 150):
+        items, texts = [plain(size) for _ in range(200)], []
+        for item in items:
+            copy = list(item)
+            for _ in range(int(size * dc.EDITS)):
+                kind, at = rng.randrange(3), rng.randrange(len(copy))
+                copy[at:at + (kind != 0)] = [f"new{rng.randrange(10 ** 6)}"] if kind < 2 else []
+            texts.append(" ".join(plain(40) + copy + plain(40)))
+        found = dc.Index([(i, " ".join(item)) for i, item in enumerate(items)]).find(pa.array(texts))
+        assert all(m[0] == m[1] for m in found)
+        assert len(found) >= 0.95 * len(items), size
+
+
 def test_slices_of_other_arrays_are_read_in_place():
     from ledgerlens.llm.words import hash_words
     texts = pa.array(["skip", "a b", None, "b"])
