@@ -5,7 +5,8 @@ the times of a Poisson process whose rate is the shingle's count; a register kee
 first arrival.  A shingle is dropped as soon as its next arrival is later than all
 registers of its text.  Two registers agree with the probability-Jaccard similarity of
 the texts.  Bands of registers give buckets; pairs from buckets are verified on their
-full shingle sets.
+full shingle sets.  Texts in which shingles recur therefore have further bands in which
+every count is 1; for other texts these are the same.
 
 In a bucket every text is compared with one leader, not with all others.  While a bucket
 holds several groups, further rounds compare its texts with another leader, until a
@@ -70,18 +71,31 @@ def signatures(n_texts: int, of: np.ndarray, shingles: np.ndarray, counts: np.nd
     return holder.reshape(n_texts, registers)
 
 
+def band_keys(n_texts: int, of: np.ndarray, shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and bucket of every band, in the order of texts; those without shingles have none."""
+    recurring = np.isin(of, of[counts > 1])
+    texts, keys = [], []
+    for some, weights in ((slice(None), counts), (recurring, np.ones(int(recurring.sum()), counts.dtype))):
+        held = signatures(n_texts, of[some], shingles[some], weights, BANDS * ROWS).reshape(-1, BANDS, ROWS)
+        key = np.tile(np.arange(BANDS, dtype=np.uint64), (n_texts, 1))
+        for i in range(ROWS):
+            key = mixed(key + held[:, :, i])
+        has = np.unique(of[some])
+        texts.append(np.repeat(has, BANDS))
+        keys.append(key[has].ravel())
+    text, key = np.concatenate(texts), np.concatenate(keys)
+    order = np.argsort(text, kind="stable")
+    return text[order], key[order]
+
+
 def _signed(rows: DataFrame) -> DataFrame:
     """``buckets`` for rows of identifier, text key and text."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for b in text_slices(batch, 2):
-                held = signatures(b.num_rows, *(bag := bags(b.column(2))), BANDS * ROWS).reshape(-1, BANDS, ROWS)
-                keys = np.tile(np.arange(BANDS, dtype=np.uint64), (b.num_rows, 1))
-                for i in range(ROWS):
-                    keys = mixed(keys + held[:, :, i])
-                has = np.isin(np.arange(b.num_rows), bag[0])
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(has * BANDS))), pa.int32()),
-                                                 pa.array(keys[has].view(np.int64).ravel()))
+                of, keys = band_keys(b.num_rows, *bags(b.column(2)))
+                lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(of, np.arange(b.num_rows + 1)), pa.int32()),
+                                                 pa.array(keys.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), lists], ["id", "t", "buckets"])
 
     return rows.mapInArrow(sign, "id long, t binary, buckets array<bigint>")
@@ -120,7 +134,7 @@ def _groups(rows: DataFrame, s: Scratch) -> DataFrame:
     signed = s.keep(_signed(rows).withColumn("row", F.monotonically_increasing_id()))
     texts = s.keep(signed.groupBy("t").agg(F.min("row").alias("v")))  # a text is known by its first row
     spread = signed.join(texts.select(F.col("v").alias("row")), "row").select(
-        F.col("row").alias("v"), F.explode("buckets").alias("bucket"))
+        F.col("row").alias("v"), F.explode(F.array_distinct("buckets")).alias("bucket"))
     crowded = spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     members = s.keep(spread.join(crowded, "bucket"))
     wanted = signed.join(members.select(F.col("v").alias("row")).distinct(), "row").select(F.col("row").alias("v"), "id", "t")

@@ -51,6 +51,15 @@ def test_classes_and_survivors_match_brute_force(spark):
     assert sorted(map(str, ids)) == sorted(map(str, set(expected.values())))
 
 
+def test_texts_with_a_recurring_line_meet_their_copies(spark):
+    rng, rows = random.Random(8), []
+    for i in range(40):
+        text = [f"w{rng.randrange(10 ** 6)}" for _ in range(100)]
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(text[:50] + text[40:50] * 40 + text[50:]))]
+    classes = nd.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in classes} == {i: i - i % 2 for i in range(80)}
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert nd.near_duplicate_classes(df).count() == 0
