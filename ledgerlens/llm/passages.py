@@ -38,7 +38,7 @@ SHINGLE, PASSAGE = 5, 50           # words
 SPAN = PASSAGE - SHINGLE + 1       # shingles in the shortest passage
 SIDE = SPAN // 2
 SHARED = 41                        # of SPAN shingles, for a similarity of 0.8
-HASHES = 2
+HASHES = 3                         # 97 % of 50-word passages with one changed word get a common key
 _PLACE = np.uint64((1 << 24) - 1)  # low bits of a hash that give way to its place
 _BASE = 0x9E3779B97F4A7C15
 _UP = np.array([pow(_BASE, i, 1 << 64) for i in range(2 * SPAN - 1)], np.uint64)
@@ -115,7 +115,7 @@ def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _shared_pivots(rows: DataFrame, s: Scratch) -> DataFrame:
-    """Pairs of documents (``row``, ``lead``) with the pivots (``p``, ``q``) that they share."""
+    """Pairs of documents (``row``, ``lead``) with the pivots (``p``, ``q``) that they share, and if ``more`` windows do."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for b in text_slices(batch, 1):
@@ -128,13 +128,14 @@ def _shared_pivots(rows: DataFrame, s: Scratch) -> DataFrame:
 
 
 def _leaders(windows: DataFrame) -> DataFrame:
-    leaders = windows.groupBy("key").agg(F.min("row").alias("lead"), F.max("row").alias("other"), F.min(F.struct("row", "p")).alias("at"))
-    return leaders.where("lead <> other").select("key", "lead", F.col("at.p").alias("q"))
+    leaders = windows.groupBy("key").agg(F.min("row").alias("lead"), F.max("row").alias("other"), F.min(F.struct("row", "p")).alias("at"),
+                                          (F.count(F.lit(1)) > 2).cast("int").alias("more"))
+    return leaders.where("lead <> other").select("key", "lead", F.col("at.p").alias("q"), "more")
 
 
 def _led(windows: DataFrame, leaders: DataFrame) -> DataFrame:
     return windows.join(leaders, "key").where("row <> lead").groupBy("row", "lead").agg(
-        F.collect_set(F.struct("p", "q")).alias("pivots"))
+        F.collect_set(F.struct("p", "q", "more")).alias("pivots"))
 
 
 def split_keys(a: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -180,7 +181,7 @@ def _split(pairs: DataFrame, compared: DataFrame, known: DataFrame, s: Scratch)
 
 def _verified(a: np.ndarray, b: np.ndarray, pivots: np.ndarray) -> tuple[list[tuple[int, int]], np.ndarray]:
     """Word ranges of ``a`` in passages around pivots that ``b`` has too, and the pivots without one."""
-    p, q = pivots[:, :1], pivots[:, 1:]
+    p, q = pivots[:, :1], pivots[:, 1:2]
     around = np.arange(-SPAN + 1, SPAN)
     x, y = p + around, q + around
     inside = (x >= 0) & (x < len(a)) & (y >= 0) & (y < len(b))
@@ -226,7 +227,7 @@ def _repeats(rows: DataFrame, s: Scratch) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, known: DataFrame) -> DataFrame:
-    """Word ranges that pairs share; a row without a range for each leader's pivot ``q`` that a window failed against."""
+    """Word ranges that pairs share; a row without a range for each leader's pivot ``q`` that one of several windows failed against."""
     joined = pairs.join(known.select("row", "id", F.col("s").alias("a")), "row").join(
         known.select(F.col("row").alias("lead"), F.col("id").alias("lead_id"), F.col("s").alias("b")), "lead")
 
@@ -235,10 +236,10 @@ def _compared(pairs: DataFrame, known: DataFrame) -> DataFrame:
             out = []
             for i in range(batch.num_rows):
                 row, who, lead, lead_id, a, b, pivots = (batch.column(c)[i] for c in range(7))
-                pq = np.stack([pivots.values.field(0).to_numpy(), pivots.values.field(1).to_numpy()], 1).astype(np.int64)
+                pq = np.stack([pivots.values.field(k).to_numpy() for k in range(3)], 1).astype(np.int64)
                 spans, failed = _verified(np.frombuffer(a.as_py(), np.uint32), np.frombuffer(b.as_py(), np.uint32), pq)
                 pair = row.as_py(), who.as_py(), lead.as_py(), lead_id.as_py()
-                out += [(*pair, None, *span) for span in spans] + [(*pair, q, None, None) for q in np.unique(failed[:, 1]).tolist()]
+                out += [(*pair, None, *span) for span in spans] + [(*pair, q, None, None) for q in np.unique(failed[failed[:, 2] > 0, 1]).tolist()]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32() if k == 4 else pa.int64()) for k, c in enumerate(zip(*out))],
                                                  ["row", "id", "lead", "lead_id", "q", "begin", "end"])

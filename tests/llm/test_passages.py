@@ -71,6 +71,22 @@ def test_passages_around_a_common_phrase_are_found(spark):
     assert linked == {frozenset((2 * i, 2 * i + 1)) for i in range(60)}
 
 
+def test_short_passages_with_changed_words_get_a_common_key():
+    rng = random.Random(5)
+    plain = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    for size, changes in ((50, 1), (60, 2)):
+        texts = []
+        for _ in range(600):
+            passage = plain(size)
+            copy = list(passage)
+            for at in rng.sample(range(size), changes):
+                copy[at] = f"changed{rng.randrange(10 ** 6)}"
+            texts += [" ".join(plain(60) + p + plain(60)) for p in (passage, copy)]
+        keys, of, _ = passages._keys(pa.array(texts))
+        by_text = [set(keys[of == i].tolist()) for i in range(len(texts))]
+        assert sum(bool(a & b) for a, b in zip(by_text[::2], by_text[1::2])) >= 0.95 * 600, size
+
+
 def test_cut_texts_keep_each_passage_once(spark):
     rows, holds = shared_rows()
     df = spark.createDataFrame(rows, "doc_id long, text string, row int")
