@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontamination, near_duplicates, packing, passages, quality, repair, sharding, token_counts, warc
+from ledgerlens.llm import centroids, decontamination, near_duplicates, packing, passages, quality, repair, sharding, token_counts, warc
 from ledgerlens.llm.tokens import tokenizer_path
 from ledgerlens.runtime import read_table, shared_folder, written
 
@@ -66,3 +66,8 @@ def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, whole or with up to a fifth of its words edited."""
     return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector of 64 components with the nearest of 16 centroids after three rounds of k-means."""
+    return centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"), k=16, rounds=3, size=64)

@@ -20,18 +20,22 @@ class Scratch:
     """Tables of one job that go when the job ends."""
 
     def __init__(self, spark: SparkSession, name: str):
-        self._spark, self._root, self._n = spark, shared_folder(spark, name), 0
+        self.spark, self._root, self._n = spark, shared_folder(spark, name), 0
+
+    def folder(self, name: str) -> str:
+        """The path of a folder that goes with the job."""
+        return f"{self._root}/{name}"
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Write ``df`` once; later steps read the written rows."""
         self._n += 1
         path = f"{self._root}/{self._n}"
         df.write.option("compression", "zstd").parquet(path)
-        return self._spark.read.schema(df.schema).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def remove(self) -> None:
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._root)
-        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self._root)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @contextmanager
