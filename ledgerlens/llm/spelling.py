@@ -86,9 +86,9 @@ def _blocks(words: DataFrame, shortest: int) -> DataFrame:
     third = sized.select("*", F.explode(F.lit([0, 1, 2])).alias("third"))
     begin, end = (F.floor((F.col("third") + i) * F.col("base") / 3).cast("int") for i in (0, 1))
     before, after = F.substr("word", F.lit(1), begin), F.substr("word", F.col("size") - F.col("base") + end + 1)
-    # One row for each length of word.
+    # One row for each length of word; joined by a shuffle, all blocks of one length would share a task.
     lengths = sized.groupBy("base").agg(F.ceil(3 * F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    return third.withColumn("key", F.xxhash64("third", before, after)).join(lengths, "base").select(
+    return third.withColumn("key", F.xxhash64("third", before, after)).join(F.broadcast(lengths), "base").select(
         "word", "n", "size", "base", F.pmod("key", "blocks").alias("block"))
 
 
