@@ -276,13 +276,13 @@ def _anomaly_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 def isolation_forest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     _, scaled = _anomaly_input(spark, data_dir)
-    out = isolation_forest(scaled, feat.ANOMALY_FEATURES, ["customer_id"], 0.1)
+    out = isolation_forest(scaled, feat.ANOMALY_FEATURES, 0.1)
     return out.select("customer_id", "anomaly_iso_forest", "anomaly_score_iso_forest")
 
 
 def one_class_svm_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     _, scaled = _anomaly_input(spark, data_dir)
-    out = one_class_svm(scaled, feat.ANOMALY_FEATURES, ["customer_id"], nu=0.1)
+    out = one_class_svm(scaled, feat.ANOMALY_FEATURES, nu=0.1)
     return out.select("customer_id", "anomaly_svm", "anomaly_score_svm")
 
 
@@ -296,9 +296,9 @@ def detect_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     """Customer features and the three detectors' labels with their consensus."""
     features, scaled = _anomaly_input(spark, data_dir)
     f = feat.ANOMALY_FEATURES
-    iso = isolation_forest(scaled, f, ["customer_id"], 0.1).select(
+    iso = isolation_forest(scaled, f, 0.1).select(
         "customer_id", "anomaly_iso_forest", "anomaly_score_iso_forest")
-    svm = one_class_svm(scaled, f, ["customer_id"], nu=0.1).select(
+    svm = one_class_svm(scaled, f, nu=0.1).select(
         "customer_id", "anomaly_svm", "anomaly_score_svm")
     ell = elliptic_envelope(scaled, f, 0.1).select("customer_id", "anomaly_elliptic")
     votes = iso.join(svm, "customer_id").join(ell, "customer_id")
@@ -328,8 +328,7 @@ def score_transactions(merged: DataFrame, contamination: float = 0.05) -> DataFr
     names = [f"_f_{c}" for c in FRAUD_FEATURES]
     stats = feat.scaling_stats(matrix, names).first().asDict()
     scaled = feat.apply_scaling(matrix, stats, names, keep=[c for c in risk.columns])
-    keys = ["payment_id", "order_id", "customer_id", "payment_date", "amount", "method"]
-    scored = isolation_forest(scaled, names, keys, contamination, label_col="fraud_prediction",
+    scored = isolation_forest(written(scaled, "risk-features"), names, contamination, label_col="fraud_prediction",
                               score_col="fraud_score")
     return dv.fraud_risk_score(scored).drop(*names)
 
@@ -339,10 +338,10 @@ def transaction_fraud_run(spark: SparkSession, data_dir: str, root: str | None =
     scored = score_transactions(merged_payments(spark, data_dir))
     path = table_path(spark, "scored_transactions", root)
     refresh_table(scored, path)
-    written = read_latest(spark, path)
-    refresh_table(dv.top_suspicious_transactions(written, 50),
+    stored = read_latest(spark, path)
+    refresh_table(dv.top_suspicious_transactions(stored, 50),
                   table_path(spark, "suspicious_transactions", root))
-    return written.select("payment_id", "customer_id", "fraud_score", "fraud_prediction",
+    return stored.select("payment_id", "customer_id", "fraud_score", "fraud_prediction",
                           "fraud_risk_score")
 
 

@@ -87,7 +87,7 @@ def outliers(spark):
 
 
 def test_isolation_forest_finds_planted(outliers):
-    out = isolation_forest(outliers, EIGHT, ["customer_id"], 0.1).collect()
+    out = isolation_forest(outliers, EIGHT, 0.1).collect()
     score = {r.customer_id: r.anomaly_score_iso_forest for r in out}
     planted = max(score[i] for i in range(6))
     assert planted < min(score[i] for i in range(6, 300))
@@ -98,11 +98,19 @@ def test_isolation_forest_finds_planted(outliers):
     assert all(r.anomaly_iso_forest == -1 for r in out if r.anomaly_score_iso_forest < worst_normal)
 
 
-def test_svm_and_envelope_flag_planted(outliers):
-    svm = {r.customer_id: r.anomaly_svm for r in
-           one_class_svm(outliers, EIGHT, ["customer_id"], nu=0.1).collect()}
-    env = {r.customer_id: r.anomaly_elliptic for r in elliptic_envelope(outliers, EIGHT, 0.1).collect()}
+def test_svm_flags_planted(spark):
+    # One row may carry 1 / (nu n) of the weight.  Among few rows that alone lifts an isolated
+    # one to the boundary, so there have to be thousands for it to lie outside.
+    x = np.random.default_rng(11).normal(0, 1, (3000, 8))
+    x[:6] += 12.0
+    df = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)], "customer_id long, " + ", ".join(f"{f} double" for f in EIGHT))
+    svm = {r.customer_id: r.anomaly_svm for r in one_class_svm(df, EIGHT, nu=0.1).collect()}
     assert all(svm[i] == -1 for i in range(6))
+    assert 290 <= sum(v == -1 for v in svm.values()) <= 310
+
+
+def test_envelope_flags_planted(outliers):
+    env = {r.customer_id: r.anomaly_elliptic for r in elliptic_envelope(outliers, EIGHT, 0.1).collect()}
     assert all(env[i] == -1 for i in range(6))
     assert 20 <= sum(v == -1 for v in env.values()) <= 40
 

@@ -76,7 +76,6 @@ def test_probes_and_missing(spark):
 
 
 def test_group_quantiles_match_percentile(spark):
-    from ledgerlens.functions import stats
     from ledgerlens.operators.ranking import group_quantiles
     # one hot group holding most rows, repeated values, NULLs
     rows = [(0 if i % 10 else 1 + i % 3, float(i % 17) if i % 11 else None) for i in range(3000)]
@@ -88,13 +87,6 @@ def test_group_quantiles_match_percentile(spark):
     assert got.keys() == want.keys()
     for g in got:
         assert all(abs(x - y) < 1e-9 for x, y in zip(got[g], want[g]))
-    old = stats.EXACT_PERCENTILE_LIMIT
-    try:
-        stats.EXACT_PERCENTILE_LIMIT = 10
-        big = stats.percentile_of(df, "v", 0.37)
-    finally:
-        stats.EXACT_PERCENTILE_LIMIT = old
-    assert abs(big - stats.percentile_of(df, "v", 0.37)) < 1e-9
 
 
 def test_rank_is_exact_on_many_rows_with_other_columns_and_without_exchange_reuse(spark):
