@@ -10,6 +10,7 @@ parent row and validation never multiplies rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from ledgerlens.functions.text import (
     numeric_reading, numeric_text,
 )
 
+COPIES_AT_ONCE = 10_000  # copies of one log row that one task numbers
 SAMPLE_LIMIT = 500
 SAMPLE_SEPARATOR = " | "
 
@@ -262,12 +264,10 @@ def flag_duplicate_payments(st_payments: DataFrame) -> DataFrame:
         F.coalesce(F.col("payment_id"), F.lit("NULL_ID")).alias("record_id"), *DUPLICATE_KEYS, "group_rows")
 
 
-def consistency_log(customers_v: DataFrame, orders_v: DataFrame, payments_v: DataFrame,
-                    run_ts) -> DataFrame:
-    """Stack the three validation results into the 32-flag consistency log."""
+def consistency_log(validated: dict[str, DataFrame], run_ts) -> DataFrame:
+    """Stack validation results, by source table, into the 32-flag consistency log."""
     parts = []
-    for source, df in (("ST_CUSTOMERS", customers_v), ("ST_ORDERS", orders_v),
-                       ("ST_PAYMENTS", payments_v)):
+    for source, df in validated.items():
         present = set(df.columns)
         cols = [
             F.lit(source).alias("source_table"), "record_id",
@@ -276,8 +276,7 @@ def consistency_log(customers_v: DataFrame, orders_v: DataFrame, payments_v: Dat
             "total_issues",
         ] + [(F.col(f) if f in present else F.lit(0)).cast("int").alias(f) for f in LOG_FLAGS]
         parts.append(df.select(*cols))
-    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return stacked
+    return reduce(DataFrame.unionByName, parts)
 
 
 def with_log_ids(log: DataFrame, ignore: tuple[str, ...] = ("check_timestamp",)) -> DataFrame:
@@ -285,14 +284,18 @@ def with_log_ids(log: DataFrame, ignore: tuple[str, ...] = ("check_timestamp",))
 
     The id hashes every logged column except the run time (so a rerun gives
     the same ids).  Identical log rows are counted with a
-    partially aggregated ``groupBy`` and re-expanded with an occurrence number,
-    so even a raw row repeated millions of times never gathers in one buffer.
+    partially aggregated ``groupBy`` and re-expanded with an occurrence number.
+    A row that recurs very often is expanded in ranges of numbers by several tasks.
     """
     cols = [c for c in log.columns if c != "log_id"]
     grouped = log.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     content = F.sha2(F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000"))
                                         for c in cols if c not in ignore]), 256)
-    expanded = grouped.withColumn("_occ", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    first = F.explode(F.sequence(F.lit(1), F.col("_copies"), F.lit(COPIES_AT_ONCE)))
+    often = grouped.where(F.col("_copies") > COPIES_AT_ONCE).withColumn("_first", first).repartition("_first", *cols)
+    ranges = grouped.where(F.col("_copies") <= COPIES_AT_ONCE).withColumn("_first", F.lit(1).cast("long")).unionByName(often)
+    last = F.least("_copies", F.col("_first") + COPIES_AT_ONCE - 1)
+    expanded = ranges.withColumn("_occ", F.explode(F.sequence("_first", last)))
     ided = expanded.withColumn("log_id", F.concat(content.substr(1, 32), F.lit("-"),
                                                   F.col("_occ").cast("string")))
     return ided.select("log_id", *cols)

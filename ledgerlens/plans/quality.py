@@ -50,6 +50,11 @@ def flag_duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.flag_duplicate_payments(read_staging(spark, data_dir, "st_payments"))
 
 
+def log_rows(validated: dict[str, DataFrame], run_ts: dt.datetime | None = None) -> DataFrame:
+    """Validation results as log rows of one run, by default of this moment."""
+    return validation.consistency_log(validated, run_ts or _now())
+
+
 def build_log(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None,
               with_ids: bool = True, every_rule: bool = False) -> DataFrame:
     """The consistency log of one run, computed lazily (not written).
@@ -58,11 +63,10 @@ def build_log(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = N
     skips the shuffle that numbers repeated rows.
     """
     customers, orders, payments = _staging(spark, data_dir)
-    log = validation.consistency_log(
-        validation.validate_customers(customers),
-        validation.validate_orders(orders, customers, every_rule),
-        validation.validate_payments(payments, orders, every_rule),
-        run_ts or _now())
+    log = log_rows({
+        "ST_CUSTOMERS": validation.validate_customers(customers),
+        "ST_ORDERS": validation.validate_orders(orders, customers, every_rule),
+        "ST_PAYMENTS": validation.validate_payments(payments, orders, every_rule)}, run_ts)
     if with_ids:
         log = validation.with_log_ids(log)
     else:

@@ -4,6 +4,9 @@ Each run writes a table to a new folder below the table's path.  The folder coun
 Spark has marked it complete, and readers take the latest complete one, so a stopped run
 leaves the table as it was and frames that read an earlier run stay readable.  Folders
 of earlier runs are left for the owner of the warehouse to remove.
+
+A stream adds numbered batches to a run, each in a folder of its own.  A batch that is
+written again after a failure takes the place of its first attempt, so it counts once.
 """
 
 from __future__ import annotations
@@ -30,12 +33,33 @@ def latest_run(spark: SparkSession, path: str) -> str | None:
                  and store.exists(_folder(spark, posixpath.join(run := posixpath.join(path, n), "_SUCCESS"))[1])), None)
 
 
+def _batches_folder(run: str) -> str:
+    path, name = posixpath.split(run)
+    return posixpath.join(path, f"added-{name}")
+
+
+def added_batches(spark: SparkSession, run: str) -> list[str]:
+    """Folders of the complete batches added to a run."""
+    store, folder = _folder(spark, _batches_folder(run))
+    if not store.exists(folder):
+        return []
+    names = sorted(f.getPath().getName() for f in store.listStatus(folder))
+    batches = [posixpath.join(_batches_folder(run), n) for n in names]
+    return [b for b in batches if store.exists(_folder(spark, posixpath.join(b, "_SUCCESS"))[1])]
+
+
+def add_batch(df: DataFrame, run: str, number: int) -> None:
+    """Add ``df`` to a run as its batch of that number; a batch written before is replaced."""
+    df.write.mode("overwrite").parquet(posixpath.join(_batches_folder(run), f"batch-{number:012d}"))
+
+
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """The table at ``path`` as its latest complete run wrote it."""
+    """The table at ``path`` as its latest complete run wrote it, with the batches added since."""
     run = latest_run(spark, path)
     if run is None:
         raise FileNotFoundError(f"no run has written {path}")
-    return spark.read.parquet(run)
+    table, batches = spark.read.parquet(run), added_batches(spark, run)
+    return table.unionByName(spark.read.parquet(*batches)) if batches else table
 
 
 def new_run(path: str) -> str:

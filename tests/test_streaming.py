@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from ledgerlens.operators import cleansing, validation
+from ledgerlens.plans import quality
+from ledgerlens.runtime import table_path
+from ledgerlens.sources.sinks import add_batch, latest_run, read_latest, refresh_table
 from ledgerlens.sources.staging import read_staging
 from ledgerlens.streaming import jobs
 from tests.compare import rows_of_spark
@@ -46,4 +51,42 @@ def test_payment_streams_match_batch(spark, tmp_path):
 
     orders = read_staging(spark, str(data), "st_orders")
     want_v = rows_of_spark(validation.validate_payments(batch_in, orders))
-    assert rows_of_spark(jobs.payment_stream_validation(spark, str(data), root)) == want_v
+    # the log has rows of another table and of an earlier check of the payments
+    log_path = table_path(spark, quality.LOG_TABLE, root)
+    customers = spark.createDataFrame([("C1", None, None, None, None)], "customer_id string, full_name string, email string, phone string, reg_date string")
+    logged = validation.with_log_ids(quality.log_rows({"ST_CUSTOMERS": validation.validate_customers(customers),
+                                                       "ST_PAYMENTS": validation.validate_payments(batch_in, orders)}))
+    refresh_table(logged, log_path, partition_by=["source_table"])
+    for _ in range(2):
+        assert rows_of_spark(jobs.payment_stream_validation(spark, str(data), root)) == want_v
+        log = quality.read_log(spark, root)
+        assert log.count() == len(want_v) + 1 == log.select("log_id").distinct().count()
+
+    # more files arrive, before and after another job has replaced the table
+    for name in ("st_payments_3", "st_payments_4"):
+        _write(spark, second, PAY, str(data / "tmp"))
+        os.rename(str(data / "tmp.parquet"), str(data / f"{name}.parquet"))
+        arrived = conform_staging(spark.read.schema(PAY).parquet(str(data / "st_payments_*.parquet")), "st_payments")
+        jobs.payment_stream_cleanse(spark, str(data), root)
+        table = read_latest(spark, table_path(spark, "dw_payments", root))
+        assert rows_of_spark(table) == rows_of_spark(cleansing.cleanse_payments(arrived))
+        refresh_table(table, table_path(spark, "dw_payments", root))
+
+
+def test_a_batch_written_again_counts_once(spark, tmp_path):
+    path = str(tmp_path / "t")
+    refresh_table(spark.range(3), path)
+    run = latest_run(spark, path)
+    for number in (0, 1, 1):
+        add_batch(spark.range(10 * (number + 1), 10 * (number + 1) + 2), run, number)
+    assert sorted(r.id for r in read_latest(spark, path).collect()) == [0, 1, 2, 10, 11, 20, 21]
+    refresh_table(spark.range(1), path)
+    assert read_latest(spark, path).count() == 1
+
+
+def test_ids_of_a_log_row_that_recurs_often(spark):
+    log = spark.range(25_000).select(F.lit("same").alias("record_id")).unionByName(spark.createDataFrame([("other",)], "record_id string"))
+    ids = validation.with_log_ids(log)
+    numbers = [int(r.log_id.split("-")[1]) for r in ids.where("record_id = 'same'").collect()]
+    assert sorted(numbers) == list(range(1, 25_001)) and ids.count() == 25_001
+    assert ids.exceptAll(validation.with_log_ids(log.repartition(3))).isEmpty()
