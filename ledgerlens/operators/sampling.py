@@ -21,7 +21,7 @@ from ledgerlens.runtime import written
 DRAWN_AT_ONCE = 1 << 14
 
 
-def _uniform(rows: np.ndarray, draw: np.ndarray, seed: int) -> np.ndarray:
+def uniform(rows: np.ndarray, draw: np.ndarray, seed: int) -> np.ndarray:
     """A pseudo-random number in (0, 1] for each row hash and draw."""
     x = rows + (2 * draw.astype(np.uint64) + np.uint64(2 * seed + 1)) * np.uint64(0x9E3779B97F4A7C15)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
@@ -41,10 +41,10 @@ def draw_copies(rows: np.ndarray, copies: np.ndarray, samples: int, share: float
         steps = np.arange(step, step + max(1, DRAWN_AT_ONCE // len(left)))  # many at once when few rows are left
         gaps = np.zeros((len(left), len(steps)))
         if share < 1:
-            gaps = np.minimum(np.log(_uniform(rows[left, None], steps, seed)) / math.log1p(-share), 2.0 ** 48)
+            gaps = np.minimum(np.log(uniform(rows[left, None], steps, seed)) / math.log1p(-share), 2.0 ** 48)
         reached = at[left, None] + np.cumsum(1 + gaps.astype(np.int64), axis=1)
         row, column = np.nonzero(reached < (copies[left] * samples)[:, None])
-        yield left[row], reached[row, column] % samples, _uniform(rows[left[row]], steps[column], seed + 1)
+        yield left[row], reached[row, column] % samples, uniform(rows[left[row]], steps[column], seed + 1)
         at[left] = reached[:, -1]
         left, step = left[at[left] < copies[left] * samples], steps[-1] + 1
 

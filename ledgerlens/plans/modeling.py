@@ -79,7 +79,7 @@ def customer_segmentation_run(spark: SparkSession, data_dir: str, root: str | No
 
 
 def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inertia and squared-Euclidean silhouette for k = 2..10 (one fit per k)."""
+    """Inertia and squared-Euclidean silhouette for k = 2..10, each the best of ten starts."""
     _, scaled = _scaled(spark, data_dir)
     return clustering.kmeans_sweep(scaled, feat.FEATURES)
 

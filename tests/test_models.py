@@ -43,6 +43,26 @@ def test_kmeans_recovers_blobs_and_settles(blobs):
     assert np.all(d[np.arange(len(x)), seg] <= d.min(1) + 1e-9)
 
 
+def test_sweep_finds_the_best_fit_for_every_k(spark):
+    # Nine tight groups on a line; the best split for each k is known from trying them all.
+    rng = np.random.default_rng(2)
+    x = np.concatenate([m + rng.normal(0, 0.01, 20) for m in (0, 1, 4, 5, 11, 12.5, 20, 21, 30)])
+    df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(np.append(x, [30.0] * 50))], "customer_id long, a double").repartition(3)
+    got = {r.k: r for r in clustering.kmeans_sweep(df, ["a"], range(2, 10)).collect()}
+    v = np.sort(np.append(x, [30.0] * 50))
+    cost = np.full((10, len(v) + 1), np.inf)
+    cost[0, 0] = 0.0
+    sums, squares = np.cumsum(np.append(0, v)), np.cumsum(np.append(0, v * v))
+    for k in range(1, 10):
+        for end in range(1, len(v) + 1):
+            begin = np.arange(end)
+            within = squares[end] - squares[begin] - (sums[end] - sums[begin]) ** 2 / (end - begin)
+            cost[k, end] = (cost[k - 1, begin] + within).min()
+    for k in range(2, 10):
+        assert abs(got[k].inertia - cost[k, -1]) < 1e-6 + 0.03 * cost[k, -1]
+        assert -1 <= got[k].silhouette_squared_euclidean <= 1
+
+
 def test_pca_axes(blobs):
     out, ratios = clustering.pca_projection(blobs, FEATURES)
     p = np.array([[r.pca_1, r.pca_2] for r in out.collect()])
