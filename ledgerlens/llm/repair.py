@@ -8,11 +8,11 @@ A block in a file holds, little-endian and in this order:
 
 * five unsigned 64-bit numbers: documents, rules, symbols, first new symbol, ids;
 * the ends of the documents, in ids from the block's start (uint64 each);
-* the rules: two symbols (uint16 each), and how many ids each rule expands to (uint32);
-* the symbols (uint16 each).
+* the rules: two symbols each, and how many ids each rule expands to (uint32);
+* the symbols.
 
-Symbols fit 16 bits, so tokenizers may have up to 65,000 ids.  The returned catalog of
-blocks names the files that count; a file left by a lost task is in no catalog.
+Symbols take 16 bits if the first new one is at most 61,440, else 32.  The returned catalog
+of blocks names the files that count; a file left by a lost task is in no catalog.
 
 Null and empty texts are stored as the end id alone.  Documents with the same identifier
 follow each other in the order of a hash of their text; null identifiers come first.
@@ -37,11 +37,17 @@ from ledgerlens.runtime import written
 BLOCK_IDS = 1 << 21
 PAIRS_AT_ONCE = 8192
 LEAST_COUNT = 16   # a pair must recur so often to be worth a rule
-SYMBOLS = 1 << 16
+NARROW_IDS = 61_440  # a vocabulary up to this size leaves room for rules in 16 bits
+
+
+def _coded(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    """One number for each pair of symbols, twice as wide as they are."""
+    wide = np.dtype(f"u{2 * lefts.itemsize}")
+    return lefts.astype(wide) << wide.type(8 * lefts.itemsize) | rights
 
 
 def _frequent_pairs(symbols: np.ndarray, most: int) -> np.ndarray:
-    codes = np.sort(symbols[:-1].astype(np.uint32) << np.uint32(16) | symbols[1:])
+    codes = np.sort(_coded(symbols[:-1], symbols[1:]))
     starts = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1])))
     counts = np.diff(np.append(starts, len(codes)))
     often = np.flatnonzero(counts >= LEAST_COUNT)
@@ -50,35 +56,51 @@ def _frequent_pairs(symbols: np.ndarray, most: int) -> np.ndarray:
     return codes[starts[np.sort(often)]]
 
 
+def _slot(codes: np.ndarray) -> np.ndarray:
+    """A place among 2**20 for each pair."""
+    bits = 8 * codes.itemsize
+    return codes * codes.dtype.type(0x9E3779B97F4A7C15 >> 64 - bits) >> codes.dtype.type(bits - 20)
+
+
+def symbol_type(first_new: int) -> np.dtype:
+    """16 bits where they leave room for rules, else 32."""
+    return np.dtype("<u2" if first_new <= NARROW_IDS else "<u4")
+
+
 def compress(ids: np.ndarray, first_new: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Symbols, rules (pairs of symbols) and expansion lengths for an array of ids below ``first_new``."""
-    symbols = ids.astype(np.uint16)
-    rules, sizes = np.zeros((0, 2), np.uint16), np.ones(first_new, np.uint32)
-    while len(sizes) < SYMBOLS and len(symbols) > 1:
-        pairs = _frequent_pairs(symbols, min(PAIRS_AT_ONCE, SYMBOLS - len(sizes)))
+    kind = symbol_type(first_new)
+    limit = 1 << 16 if kind.itemsize == 2 else first_new + (1 << 16)
+    symbols = ids.astype(kind)
+    rules, sizes = np.zeros((0, 2), kind), np.ones(first_new, np.uint32)
+    while len(sizes) < limit and len(symbols) > 1:
+        pairs = _frequent_pairs(symbols, min(PAIRS_AT_ONCE, limit - len(sizes)))
         if not len(pairs):
             break
-        lefts = np.zeros(SYMBOLS, bool)
-        lefts[pairs >> np.uint32(16)] = True
-        at = np.flatnonzero(lefts[symbols[:-1]])
-        codes = symbols[at].astype(np.uint32) << np.uint32(16) | symbols[at + 1]
-        which = np.minimum(np.searchsorted(pairs, codes), len(pairs) - 1)
-        hit = pairs[which] == codes
+        codes = _coded(symbols[:-1], symbols[1:])
+        maybe = np.zeros(1 << 20, bool)
+        maybe[_slot(pairs)] = True
+        at = np.flatnonzero(maybe[_slot(codes)])
+        which = np.minimum(np.searchsorted(pairs, codes[at]), len(pairs) - 1)
+        hit = pairs[which] == codes[at]
         at, which = at[hit], which[hit]
         # Of matches that overlap in a row, every second one is replaced, from the left.
         new_run = np.concatenate(([True], np.diff(at) > 1))
         run_start = np.flatnonzero(new_run)[np.cumsum(new_run) - 1]
         taken = (np.arange(len(at)) - run_start) % 2 == 0
         at, which = at[taken], which[taken]
-        symbols[at] = (which + len(sizes)).astype(np.uint16)
-        symbols = np.delete(symbols, at + 1)
-        new = np.stack([pairs >> np.uint32(16), pairs & np.uint32(0xFFFF)], 1).astype(np.uint16)
+        symbols[at] = (which + len(sizes)).astype(kind)
+        stays = np.ones(len(symbols), bool)
+        stays[at + 1] = False
+        symbols = symbols[stays]
+        half = pairs.dtype.type(8 * kind.itemsize)
+        new = np.stack([pairs >> half, pairs & pairs.dtype.type((1 << int(half)) - 1)], 1).astype(kind)
         rules = np.concatenate([rules, new])
         sizes = np.concatenate([sizes, sizes[new[:, 0]] + sizes[new[:, 1]]])
     return symbols, rules, sizes[first_new:]
 
 
-def expand(symbols: np.ndarray, rules: np.ndarray, sizes: np.ndarray, first_new: int) -> np.ndarray:
+def _opened(symbols: np.ndarray, rules: np.ndarray, first_new: int) -> np.ndarray:
     """The ids that symbols stand for; new symbols are opened level by level."""
     symbols = symbols.astype(np.uint32)
     while len(at := np.flatnonzero(symbols >= first_new)):
@@ -92,6 +114,17 @@ def expand(symbols: np.ndarray, rules: np.ndarray, sizes: np.ndarray, first_new:
     return symbols
 
 
+def expand(symbols: np.ndarray, rules: np.ndarray, sizes: np.ndarray, first_new: int) -> np.ndarray:
+    """The ids that symbols stand for.  Each rule in use is opened once and copied to its places."""
+    width = np.zeros(first_new + len(rules), np.int32)
+    width[symbols] = 1
+    used = np.flatnonzero(width)
+    width[first_new:] *= sizes.astype(np.int32)
+    begin = np.cumsum(width) - width
+    ids, widths = _opened(used, rules, first_new), width[symbols]
+    return ids[np.repeat(begin[symbols] - np.cumsum(widths) + widths, widths) + np.arange(widths.sum())]
+
+
 class Block:
     """One block of a file; ``ids(a, b)`` reads a stretch of ids without expanding the others."""
 
@@ -99,9 +132,10 @@ class Block:
         n_docs, n_rules, n_symbols, self.first_new, self.n_ids = (int(x) for x in np.frombuffer(data, "<u8", 5))
         at = 40
         self.ends = np.frombuffer(data, "<u8", n_docs, at).astype(np.int64)
-        self._rules = np.frombuffer(data, "<u2", 2 * n_rules, at := at + 8 * n_docs).reshape(-1, 2)
-        self._sizes = np.frombuffer(data, "<u4", n_rules, at := at + 4 * n_rules)
-        self._symbols = np.frombuffer(data, "<u2", n_symbols, at + 4 * n_rules)
+        kind = symbol_type(self.first_new)
+        self._rules = np.frombuffer(data, kind, 2 * n_rules, at := at + 8 * n_docs).reshape(-1, 2)
+        self._sizes = np.frombuffer(data, "<u4", n_rules, at := at + 2 * kind.itemsize * n_rules)
+        self._symbols = np.frombuffer(data, kind, n_symbols, at + 4 * n_rules)
         widths = np.concatenate([np.ones(self.first_new, np.int64), self._sizes])[self._symbols]
         self._until = np.cumsum(widths)
 
@@ -109,8 +143,7 @@ class Block:
     def pack(ids: np.ndarray, ends: list[int], first_new: int) -> bytes:
         symbols, rules, sizes = compress(ids, first_new)
         head = np.array([len(ends), len(rules), len(symbols), first_new, len(ids)], "<u8")
-        return b"".join(x.tobytes() for x in (head, np.array(ends, "<u8"), rules.astype("<u2"), sizes.astype("<u4"),
-                                              symbols.astype("<u2")))
+        return b"".join(x.tobytes() for x in (head, np.array(ends, "<u8"), rules, sizes.astype("<u4"), symbols))
 
     def ids(self, start: int, stop: int) -> np.ndarray:
         lo, hi = np.searchsorted(self._until, [start, stop - 1], "right")

@@ -100,6 +100,14 @@ def test_repair_round_trip_and_random_access():
             assert np.array_equal(block.ids(a, a + 9), ids[a:a + 9])
 
 
+def test_large_vocabularies_keep_their_ids():
+    rng = np.random.default_rng(4)
+    for size in (61_440, 61_441, 130_000, 1_000_000):
+        ids = np.concatenate([np.tile(rng.integers(0, size, 50), 40), rng.integers(0, size, 1000), [size - 1]]).astype("<u4")
+        data = repair.Block.pack(ids, [len(ids)], size)
+        assert np.array_equal(repair.Block(data).ids(0, len(ids)), ids) and len(data) < 4 * len(ids)
+
+
 def test_token_files_round_trip(spark, tmp_path):
     docs, tokenizer = spark.createDataFrame(rows(), DOCS), tokenizer_path("byte_bpe_50k.json")
     catalog = repair.write_token_files(docs, tokenizer, 2, str(tmp_path / "ids"), files=3)
