@@ -13,7 +13,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.runtime import shared_folder
+from ledgerlens.runtime import shared_folder, written_to
 
 
 class Scratch:
@@ -29,9 +29,7 @@ class Scratch:
     def keep(self, df: DataFrame) -> DataFrame:
         """Write ``df`` once; later steps read the written rows."""
         self._n += 1
-        path = f"{self._root}/{self._n}"
-        df.write.option("compression", "zstd").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return written_to(df, f"{self._root}/{self._n}")
 
     def remove(self) -> None:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self._root)
