@@ -9,8 +9,9 @@ many stretches, and one with no more than its share of edits is enough to find i
 Windows that agree with a stretch on a whole band are verified by the edit distance of
 the whole item in words, if enough of the words around are the item's at all.
 
-Items of fewer than ``LEAST_WORDS`` words say too little to be searched for and are left
-out, as are null ones.  Null and empty texts match nothing.  Repeated rows match alike.
+Items of fewer than ``LEAST_WORDS`` words may have no edited ones: they match only where all
+their words follow each other.  Null items, those without words, and null and empty texts
+match nothing.  Repeated rows match alike.
 """
 
 from __future__ import annotations
@@ -79,6 +80,14 @@ class Index:
         keep = [i for i, w in enumerate(split) if len(w) >= LEAST_WORDS]
         self.ids = [items[i][0] for i in keep]
         self.items = [split[i] for i in keep]
+        self.short: list[tuple[int, np.ndarray, np.ndarray]] = []  # words, their sorted hashes, item numbers
+        for n in range(1, LEAST_WORDS):
+            some = np.array([i for i, w in enumerate(split) if len(w) == n], int)
+            if len(some):
+                value = _run_hashes(words, first[some], n)
+                order = np.argsort(value, kind="stable")
+                self.short.append((n, value[order], len(self.ids) + order))
+                self.ids += [items[i][0] for i in some]
         self.bands: list[Band] = []
         sizes = np.array([len(w) for w in self.items], int)
         flat = np.concatenate(self.items) if self.items else np.zeros(0, np.uint64)
@@ -153,9 +162,25 @@ class Index:
             row = int(of[s])
             if (row, i) not in best or n < best[row, i][-1]:
                 best[row, i] = row, i, int(begin[s]), int(end[e]), n
+        for n, known, numbers in self.short:
+            at = starts[starts + n - 1 <= ends]
+            value = _run_hashes(words, at, n)
+            lo, hi = np.searchsorted(known, value, "left"), np.searchsorted(known, value, "right")
+            for k in np.flatnonzero(lo < hi).tolist():
+                for i in numbers[lo[k]:hi[k]].tolist():
+                    s = int(at[k])
+                    best.setdefault((int(of[s]), i), (int(of[s]), i, int(begin[s]), int(end[s + n - 1]), 0))
         return list(best.values())
 
 
+def _run_hashes(words: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+    """One hash for the ``n`` words from each place on."""
+    value = np.zeros(len(at), np.uint64)
+    for i in range(n):
+        value = mixed(value + words[at + i])
+    return value
+
+
 def _pair(item: np.ndarray, word: np.ndarray) -> np.ndarray:
     """A place among 2**24 for an item and a word."""
     return (word + item.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(40)

@@ -157,3 +157,10 @@ def test_slices_of_other_arrays_are_read_in_place():
     from ledgerlens.llm.words import hash_words
     texts = pa.array(["skip", "a b", None, "b"])
     assert hash_words(texts[1:]).first.tolist() == [0, 2, 2, 3]
+
+
+def test_short_items_match_only_whole():
+    index = dc.Index([(1, "what is two plus two"), (2, "what is two plus two"), (3, ""), (4, "four")])
+    texts = ["so what  is two\nplus two ?", None, "", "what is two plus", "plus two", "four what is two plus too", "fourteen"]
+    found = {(row, index.ids[item], begin, end, edits) for row, item, begin, end, edits in index.find(pa.array(texts))}
+    assert found == {(0, 1, 3, 24, 0), (0, 2, 3, 24, 0), (5, 4, 0, 4, 0)}
