@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.graph import components
-from ledgerlens.llm.scratch import Scratch, scratch
+from ledgerlens.llm.scratch import Scratch, scratch, unused_name
 from ledgerlens.llm.words import hash_words, mixed, text_slices
 from ledgerlens.runtime import written
 
@@ -173,10 +173,11 @@ def _row_key(row_id: Column, text_key: Column) -> Column:
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each group, that with the smallest identifier, with its columns as they were."""
+    key = unused_name(docs, "_key")
     with scratch(docs.sparkSession, "near-duplicates") as s:
         rows = _groups(_rows(docs, id_col, text_col), s)
         first = rows.groupBy("g").agg(F.min(F.struct(F.col("id").isNull(), "id", "t")).alias("first"))
-        keys = written(first.select(_row_key(F.col("first.id"), F.col("first.t")).alias("_key")), "kept")
+        keys = written(first.select(_row_key(F.col("first.id"), F.col("first.t")).alias(key)), "kept")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    keyed = docs.withColumn("_key", _row_key(F.col(id_col).cast("long"), F.unhex(F.md5(text))))
-    return keyed.join(keys, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    keyed = docs.withColumn(key, _row_key(F.col(id_col).cast("long"), F.unhex(F.md5(text))))
+    return keyed.join(keys, key, "left_semi").dropDuplicates([key]).drop(key)

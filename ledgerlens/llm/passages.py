@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.scratch import Scratch, scratch
+from ledgerlens.llm.scratch import Scratch, scratch, unused_name
 from ledgerlens.llm.words import hash_words, mixed, text_slices
 from ledgerlens.runtime import written
 
@@ -260,11 +260,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents without the passages that another one leads; those left without words go."""
+    row, found = unused_name(docs, "_row"), unused_name(docs, "_spans")
     with scratch(docs.sparkSession, "passages") as s:
         spans = written(_repeats(_rows(docs, id_col, text_col), s).groupBy("row").agg(
-            F.collect_set(F.struct("begin", "end")).alias("_spans")), "repeats")
+            F.collect_set(F.struct("begin", "end")).alias(found)), "repeats")
     key = F.xxhash64(F.col(id_col), F.coalesce(F.col(text_col).cast("string"), F.lit("")))
-    joined = docs.withColumn("_row", key).join(spans.withColumnRenamed("row", "_row"), "_row", "left").select(*docs.columns, "_spans")
+    joined = docs.withColumn(row, key).join(spans.withColumnRenamed("row", row), row, "left").select(*docs.columns, found)
     names, column = docs.columns, docs.columns.index(text_col)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -36,6 +36,14 @@ class Scratch:
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it while ``df`` has such a column in any letter case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 @contextmanager
 def scratch(spark: SparkSession, name: str) -> Iterator[Scratch]:
     """``with scratch(spark, "links") as s: t = s.keep(df)``: ``t`` is gone afterwards."""
