@@ -13,8 +13,9 @@ in the other, as for a similarity of 0.8.
 
 A leader may have no more than a common phrase of the passage.  Groups with windows that
 don't match their leader are therefore split: by every stretch of 46 shingles around the
-pivot, so that all who share an exact passage meet in a group of their own, and by every
-single shingle there, for passages with changed words.  Each part has its own leader.
+pivot, so that all who share an exact passage meet in a group of their own, and by single
+shingles there, for passages with changed words: one in eight of all pairs of a pivot and
+a shingle, the same ones in every text.  Each part has its own leader.
 
 Repeats inside one document don't count.  Null texts count as empty, and texts of fewer
 than 50 words share nothing.  Rows with the same identifier and text are one document.
@@ -39,6 +40,7 @@ SPAN = PASSAGE - SHINGLE + 1       # shingles in the shortest passage
 SIDE = SPAN // 2
 SHARED = 41                        # of SPAN shingles, for a similarity of 0.8
 HASHES = 3                         # 97 % of 50-word passages with one changed word get a common key
+SINGLES = np.uint64((1 << 61) - 1)  # the highest hash of a pivot and a shingle that splits groups: one in eight
 _PLACE = np.uint64((1 << 24) - 1)  # low bits of a hash that give way to its place
 _BASE = 0x9E3779B97F4A7C15
 _UP = np.array([pow(_BASE, i, 1 << 64) for i in range(2 * SPAN - 1)], np.uint64)
@@ -128,9 +130,8 @@ def _shared_pivots(rows: DataFrame, s: Scratch) -> DataFrame:
 
 
 def _leaders(windows: DataFrame) -> DataFrame:
-    leaders = windows.groupBy("key").agg(F.min("row").alias("lead"), F.max("row").alias("other"), F.min(F.struct("row", "p")).alias("at"),
-                                          (F.count(F.lit(1)) > 2).cast("int").alias("more"))
-    return leaders.where("lead <> other").select("key", "lead", F.col("at.p").alias("q"), "more")
+    leaders = windows.groupBy("key").agg(F.min(F.struct("row", "p")).alias("at"), F.max("row").alias("other"), F.count(F.lit(1)).alias("n"))
+    return leaders.where("at.row <> other").select("key", F.col("at.row").alias("lead"), F.col("at.p").alias("q"), (F.col("n") > 2).cast("int").alias("more"))
 
 
 def _led(windows: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -154,7 +155,7 @@ def split_keys(a: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarra
         stretches = mixed((sums[:, SPAN:] - sums[:, :-SPAN]) * _DOWN, 1)
         single = mixed(values ^ (a[p].astype(np.uint64) << np.uint64(32)), 2)
         new = np.concatenate([stretches, single], 1)
-        has = np.concatenate([inside[:, :SPAN] & inside[:, SPAN - 1:], inside & (values != a[p])], 1)
+        has = np.concatenate([inside[:, :SPAN] & inside[:, SPAN - 1:], inside & (values != a[p]) & (single <= SINGLES)], 1)
         keys, first = np.unique(np.concatenate([keys, new[has]]), return_index=True)
         at = np.concatenate([at, np.broadcast_to(p, new.shape)[has]])[first]
     return keys, at

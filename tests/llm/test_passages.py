@@ -71,6 +71,23 @@ def test_passages_around_a_common_phrase_are_found(spark):
     assert linked == {frozenset((2 * i, 2 * i + 1)) for i in range(60)}
 
 
+def test_changed_passages_around_a_common_phrase_are_found(spark):
+    rng = random.Random(13)
+    plain = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    phrase, rows = plain(35), []
+    for i in range(200):
+        passage = plain(15) + phrase + plain(15)
+        for k in range(2):
+            copy = list(passage)
+            if k:
+                copy[rng.randrange(65)] = "changed"
+            rows.append((2 * i + k, " ".join(plain(60) + copy + plain(60))))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    linked = {frozenset((r.doc_id // 2, r.first_doc_id // 2)) for r in found}
+    assert all(len(pair) == 1 for pair in linked)
+    assert len(linked) >= 0.9 * 200
+
+
 def test_short_passages_with_changed_words_get_a_common_key():
     rng = random.Random(5)
     plain = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
