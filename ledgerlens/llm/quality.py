@@ -1,9 +1,9 @@
 """Document quality by weak supervision.
 
 Each rule looks at a few counts of a text and votes "poor" (-1) or "good" (1), or
-abstains (0).  Expectation-maximisation over the counts of vote patterns estimates how
-each rule votes on good and on poor documents; no labels are needed.  A document is kept
-if the posterior probability that it is good reaches one half.  There are at most
+abstains (0).  Expectation-maximisation over the counts of vote patterns estimates the
+share of good documents and how each rule votes on good and on poor ones; no labels are
+needed.  A document is kept if the posterior probability that it is good reaches one half.  There are at most
 3 ** len(RULES) patterns, so the model is fitted on the driver for any number of rows.
 
 Words are runs of characters other than space, tab, line feed, vertical tab, form feed
@@ -24,9 +24,10 @@ from ledgerlens.runtime import written
 SEPARATORS = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
 WINDOW = 8  # words in a window that may repeat
-# How a rule is assumed to vote on good and on poor documents before any were seen.
-ASSUMED = {"good": {1: 0.9, 0: 0.095, -1: 0.005}, "poor": {1: 0.5, 0: 0.2, -1: 0.3}}
-ASSUMED_WEIGHT = 3
+# How a rule is assumed to vote on good and on poor documents before any were seen, and
+# as how many documents of that kind this counts.
+ASSUMED = {"good": {1: 0.9, 0: 0.099, -1: 0.001}, "poor": {1: 0.6, 0: 0.1, -1: 0.3}}
+ASSUMED_DOCUMENTS = {"good": 1000, "poor": 1}
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_exclaims",
             "n_lines", "n_open_lines")
 
@@ -89,42 +90,44 @@ def base_failed(m: Column) -> Column:
 
 
 class RuleModel(NamedTuple):
-    """Log-odds that a document is good: the sum of a term for each rule's vote."""
+    """Log-odds that a document is good: those of any document, and a term for each rule's vote."""
 
+    odds: float
     terms: dict[str, dict[int, float]]
 
     def posterior(self, m: Column) -> Column:
         """Probability that a document is good."""
-        odds = F.lit(0.0)
+        odds = F.lit(self.odds)
         for name, vote in rules(m).items():
             term = self.terms[name]
             odds = odds + F.when(vote == 1, term[1]).when(vote == -1, term[-1]).otherwise(term[0])
         return 1 / (1 + F.exp(-odds))
 
 
-def estimate(patterns: dict[tuple[int, ...], int], names: list[str], rounds: int = 200) -> RuleModel:
+def estimate(patterns: dict[tuple[int, ...], int], names: list[str]) -> RuleModel:
     """Expectation-maximisation over how often each combination of votes occurs.
 
-    It starts from "poor if any rule says so" and ends when no posterior moves.  Before
-    any vote the odds are even.  What is assumed of every rule weighs ``ASSUMED_WEIGHT``
-    times as much as what is seen, so a rule that rarely fires isn't taken for noise.
+    It estimates the share of good documents and how each rule votes on good and on poor
+    ones.  It starts from "poor if any rule says so" and ends when no posterior moves.
+    What is assumed fades as more documents are seen.  It still decides where votes alone
+    can't, as when only one rule ever objects: good documents are rarely called poor.
     """
-    good = {p: 0.1 if -1 in p else 0.95 for p in patterns}
-    terms: dict[str, dict[int, float]] = {n: {} for n in names}
-    for _ in range(rounds):
-        sides = {"good": good, "poor": {p: 1 - g for p, g in good.items()}}
-        mass = {k: sum(n * side[p] for p, n in patterns.items()) + 1e-9 for k, side in sides.items()}
-        for j, name in enumerate(names):
-            for v in (-1, 0, 1):
-                rate = {k: sum(n * side[p] for p, n in patterns.items() if p[j] == v) / mass[k]
-                        + ASSUMED_WEIGHT * ASSUMED[k][v] for k, side in sides.items()}
-                terms[name][v] = math.log(rate["good"] / rate["poor"])
-        new = {p: 1 / (1 + math.exp(-sum(terms[n][v] for n, v in zip(names, p)))) for p in patterns}
+    good, moved = {p: 0.1 if -1 in p else 0.95 for p in patterns}, 1.0
+    while True:
+        total = {kind: float(n) for kind, n in ASSUMED_DOCUMENTS.items()}
+        votes = {kind: {n: {v: ASSUMED_DOCUMENTS[kind] * rate for v, rate in ASSUMED[kind].items()} for n in names} for kind in ASSUMED}
+        for p, count in patterns.items():
+            for kind, share in (("good", good[p]), ("poor", 1 - good[p])):
+                total[kind] += count * share
+                for n, v in zip(names, p):
+                    votes[kind][n][v] += count * share
+        odds = math.log(total["good"] / total["poor"])
+        terms = {n: {v: math.log(votes["good"][n][v] / votes["poor"][n][v]) - odds for v in (-1, 0, 1)} for n in names}
+        if moved < 1e-5:
+            return RuleModel(odds, terms)
+        new = {p: 1 / (1 + math.exp(-odds - sum(terms[n][v] for n, v in zip(names, p)))) for p in patterns}
         moved = max((abs(new[p] - good[p]) for p in patterns), default=0.0)
         good = new
-        if moved < 1e-6:
-            break
-    return RuleModel(terms)
 
 
 def fit_rules(measured: DataFrame, name: str = "measures") -> RuleModel:
