@@ -104,3 +104,26 @@ def test_rank_is_exact_on_many_rows_with_other_columns_and_without_exchange_reus
             assert {r.g: r.m for r in halves} == {0: 199_999.0, 1: 200_000.0}
         finally:
             spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_only_large_groups_are_ranked_over_all_rows(spark, monkeypatch):
+    from ledgerlens.operators import ranking
+    rows = [(i % 5 if i % 2 else 7, f"m{i % 3}", float(i * i % 101) if i % 11 else None) for i in range(900)] + [(None, "m0", 1.0)]
+    df = spark.createDataFrame(rows, "g long, m string, v double").repartition(5)
+    ranked: list[int] = []
+    rank = ranking.global_rank
+
+    def counted(df, *args, **kwargs):
+        ranked.append(df.count())
+        return rank(df, *args, **kwargs)
+
+    monkeypatch.setattr(ranking, "global_rank", counted)
+
+    def found() -> list:
+        return sorted(ranking.group_quantiles(df, ["g", "m"], "v", [0.5, 0.9], ["a", "b"]).collect())
+
+    small = found()
+    assert ranked == [] and len(small) == 18
+    monkeypatch.setattr(ranking, "LARGE_GROUP", 100)
+    assert found() == small
+    assert ranked == [sum(g == 7 and v is not None for g, _, v in rows)]
