@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from ledgerlens.operators import validation
 from ledgerlens.sources.staging import conform_staging
 
@@ -60,3 +62,16 @@ def test_customer_severity_and_sample(spark):
     assert out["NULL_ID"].severity == "CRITICAL"
     assert out["NULL_ID"].raw_data_sample == "ID: | Name: | Email:x | Phone:12345"
     assert out["C2"].total_issues == 2 and out["C2"].severity == "MEDIUM"
+
+
+def test_copies_of_log_rows_are_counted_by_narrow_keys(spark, capsys):
+    # A log row made up for the test, three times, with every second flag set.
+    flags = {f: i % 2 for i, f in enumerate(validation.LOG_FLAGS)}
+    row = {"source_table": "ST_ORDERS", "record_id": "O1", "severity": "HIGH", "total_issues": 17, **flags}
+    log = spark.createDataFrame([row] * 3)
+    ids = validation.with_log_ids(log)
+    assert [{**r.asDict(), "log_id": None} for r in ids.collect()] == [{**row, "log_id": None}] * 3
+    capsys.readouterr()
+    ids.explain()
+    keys = re.findall(r"HashAggregate\(keys=\[(.*?)\], functions", capsys.readouterr().out)
+    assert keys and all("more fields" not in k and k.count("#") <= 6 for k in keys)
