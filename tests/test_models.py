@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import classifier as clf
 from ledgerlens.operators import clustering
 from ledgerlens.operators.features import FEATURES
-from ledgerlens.operators.isolation_forest import isolation_forest
+from ledgerlens.operators.isolation_forest import _walkable, average_path, isolation_forest
 from ledgerlens.operators.outliers import elliptic_envelope, one_class_svm
 
 EIGHT = [f"f{i}" for i in range(8)]
@@ -118,6 +118,17 @@ def test_isolation_forest_finds_planted(outliers):
     assert all(r.anomaly_iso_forest == -1 for r in out if r.anomaly_score_iso_forest < worst_normal)
 
 
+def test_rows_reach_their_leaves_in_as_many_steps_as_the_longest_path_has():
+    tree = {"feat": [0, -1, 1, -1, -1], "thr": [0.5, 0.0, 2.0, 0.0, 0.0], "left": [1, -1, 3, -1, -1],
+            "right": [2, -1, 4, -1, -1], "size": [9, 4, 5, 2, 3]}
+    feat, thr, child, length, steps = _walkable(tree)
+    x, node = np.array([[0.0, 3.0], [0.5, 1.0], [1.0, 2.0]]), np.zeros(3, int)
+    for _ in range(steps):
+        node = child[2 * node + (x[np.arange(3), feat[node]] < thr[node])]
+    assert steps == 2 and node.tolist() == [1, 3, 4]
+    assert length[node].tolist() == [1 + average_path(4), 2 + average_path(2), 2 + average_path(3)]
+
+
 def test_svm_flags_planted(spark):
     # One row may carry 1 / (nu n) of the weight.  Among few rows that alone lifts an isolated
     # one to the boundary, so there have to be thousands for it to lie outside.
