@@ -11,6 +11,7 @@ from ledgerlens.operators import clustering
 from ledgerlens.operators.features import FEATURES
 from ledgerlens.operators.isolation_forest import _walkable, average_path, isolation_forest
 from ledgerlens.operators.outliers import elliptic_envelope, one_class_svm
+from ledgerlens.plans.modeling import score_transactions
 
 EIGHT = [f"f{i}" for i in range(8)]
 
@@ -161,3 +162,17 @@ def test_classifier_save_and_reload(spark, blobs, tmp_path):
     assert meta["model_name"] == "logistic_regression"
     sums = after.select(F.aggregate("probabilities", F.lit(0.0), lambda x, y: x + y).alias("s"))
     assert sums.where(F.abs(F.col("s") - 1) > 1e-9).count() == 0
+
+
+def test_transactions_are_merged_once(spark):
+    merged = spark.range(40).selectExpr("id AS payment_id", "id % 7 AS customer_id", "id AS order_id", "CAST(id * id AS decimal(12,2)) AS amount",
+                                        "date_add(DATE'2024-01-01', CAST(id * 3 AS int)) AS payment_date", "DATE'2024-01-01' AS order_date", "'card' AS method")
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for pdf in batches:
+            read.add(len(pdf))
+            yield pdf
+
+    scored = score_transactions(merged.mapInPandas(count, merged.schema)).collect()
+    assert len(scored) == 40 and read.value == 40
